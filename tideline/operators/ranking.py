@@ -1,0 +1,25 @@
+"""Global row numbers without moving all rows into one partition.
+
+`Window.orderBy` with no partition key sends every row to a single task. Here rows are
+range-partitioned on the ordering, numbered inside each partition, and shifted by the row
+count of all earlier partitions. The per-partition counts have one row per partition, a
+size bounded by the partition count, so they are broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
+    """`df` with column `name` = 1-based position in the ascending order of `order`."""
+    ranged = df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id())
+    local = ranged.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_part").orderBy(*order)))
+    counts = local.groupBy("_part").agg(F.max("_local").alias("_rows"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = local.join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")) \
+        .drop("_part", "_local", "_offset")
