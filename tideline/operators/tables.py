@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -43,20 +44,25 @@ def snapshot_table(spark: SparkSession, df: DataFrame, table: str, base_path: st
     return spark.table(quote(table))
 
 
-def create_empty_like(spark: SparkSession, query: DataFrame, table: str, location: str) -> None:
+def create_empty_like(spark: SparkSession, query: DataFrame, table: str, location: str,
+                      comment: str | None = None) -> bool:
     """Create `table` at `location` with the query's schema and no rows, only if absent.
 
-    The false filter folds to an empty relation, so no input is read. A second call
-    leaves the table and its rows as they are.
+    The schema comes from the query with a false filter, which folds to an empty relation,
+    so no input is read and no file is written. Returns False when the table existed; its
+    rows are then left as they are.
     """
-    query.where(F.lit(False)).write.format("parquet").mode("ignore") \
-        .option("path", location).saveAsTable(table)
+    if spark.catalog.tableExists(table):
+        return False
+    spark.catalog.createTable(table, path=location, source="parquet",
+                              schema=query.where(F.lit(False)).schema, description=comment)
+    return True
 
 
 def table_columns(spark: SparkSession, table: str) -> DataFrame:
-    """A table's columns: position (from 1), name and Spark type name."""
-    fields = spark.table(quote(table)).schema.fields
-    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(fields)]
+    """A catalog table's declared columns: position (from 1), name and Spark type name."""
+    cols = spark.catalog.listColumns(table)
+    rows = [(i + 1, c.name, c.dataType) for i, c in enumerate(cols)]
     return spark.createDataFrame(rows, "position int, column_name string, data_type string")
 
 
@@ -64,14 +70,24 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
                   partition_cols: list[str], comment: str, quality: str) -> None:
     """Register a Parquet folder as `table` with a comment, a quality tier and partitioning.
 
-    The catalog then answers SHOW CREATE TABLE, DESCRIBE and partition listings.
+    The table is declared on an empty, hidden folder inside `location` and then pointed
+    at `location`, so the declared columns and partitioning are kept even when the folder
+    already holds data. The catalog then answers SHOW CREATE TABLE and DESCRIBE.
     """
+    if spark.catalog.tableExists(table):
+        return
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(quote(c) for c in partition_cols)
-    spark.sql(f"""CREATE TABLE IF NOT EXISTS {quote(table)} ({cols}) USING parquet
+    placeholder = f"{location.rstrip('/')}/_declared"
+    spark.sql(f"""CREATE TABLE {quote(table)} ({cols}) USING parquet
                   PARTITIONED BY ({parts}) COMMENT '{comment.replace("'", "")}'
-                  TBLPROPERTIES ('quality' = '{quality}') LOCATION '{location}'""")
-    spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
+                  TBLPROPERTIES ('quality' = '{quality}') LOCATION '{placeholder}'""")
+    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
+    try:
+        spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
+    except AnalysisException:
+        # Catalogs that do not track partitions discover them from the folders on read.
+        pass
 
 
 def table_metadata(spark: SparkSession, table: str) -> dict:
@@ -118,25 +134,43 @@ def compact(df: DataFrame, partition_cols: list[str], destination: str,
     out.write.mode("errorifexists").partitionBy(*partition_cols).parquet(destination)
 
 
-def insert_only_rows(source: DataFrame, target_keys: DataFrame, key: str,
-                     broadcast_limit: int = 2_000_000) -> DataFrame:
-    """Source rows whose key is NULL or absent from `target_keys`; nothing is deduplicated.
+def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list[str],
+                     null_safe: bool = False, broadcast_limit: int = 2_000_000) -> DataFrame:
+    """Source rows whose key is absent from `target_keys`; the source is not deduplicated.
 
-    NULL keys never match and skip the join, so they cannot pile up in one join task.
-    When the source has at most `broadcast_limit` distinct keys (counted first), those keys
-    are broadcast and the target is only scanned, not shuffled: the target keys that match
-    are found with a broadcast semi-join and the source is anti-joined to that small set.
-    Larger sources use a shuffled anti-join.
+    By default a NULL key never matches, so such rows are always inserted; they bypass the
+    join and cannot pile up in one join task. With `null_safe`, NULL is a key value like
+    any other. When the source has at most `broadcast_limit` distinct keys (counted
+    first), those keys are broadcast and the target is only scanned, not shuffled: the
+    matching target keys come from a broadcast semi-join and the source is anti-joined to
+    that small set. Larger sources use a shuffled anti-join.
     """
-    nulls = source.where(F.col(key).isNull())
-    keyed = source.where(F.col(key).isNotNull())
-    source_keys = keyed.select(key).distinct()
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    last = keys[-1]
+    if null_safe:
+        keyed, nulls = source, None
+    else:
+        keyed, nulls = source.where(F.col(last).isNotNull()), source.where(F.col(last).isNull())
+        target_keys = target_keys.where(F.col(last).isNotNull())
+
+    def renamed(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+
+    def on(left: DataFrame) -> Column:
+        cond = None
+        for i, k in enumerate(keys):
+            c = left[k].eqNullSafe(F.col(f"_key{i}")) if null_safe else left[k] == F.col(f"_key{i}")
+            cond = c if cond is None else cond & c
+        return cond
+
+    source_keys = keyed.select(*keys).distinct()
+    tk = target_keys.select(*keys)
     if source_keys.count() <= broadcast_limit:
-        matched = target_keys.join(F.broadcast(source_keys), key, "left_semi").distinct()
-        new = keyed.join(matched, key, "left_anti")
+        matched = tk.join(F.broadcast(renamed(source_keys)), on(tk), "left_semi").distinct()
+        new = keyed.join(renamed(matched), on(keyed), "left_anti")
     else:
-        new = keyed.join(target_keys.where(F.col(key).isNotNull()), key, "left_anti")
-    return new.unionByName(nulls)
+        new = keyed.join(renamed(tk), on(keyed), "left_anti")
+    return new if nulls is None else new.unionByName(nulls)
 
 
 def committed(spark: SparkSession, target: str, commit_id: str) -> bool:
