@@ -254,3 +254,79 @@ def events_by_country_platform(clean_rows: DataFrame) -> DataFrame:
     day = utc_date(F.col("ts_event")).alias("event_date")
     return clean_rows.groupBy(day, "country", "platform").agg(
         F.count_distinct("uuid").alias("events"), F.count_distinct("id_device").alias("devices"))
+
+
+def _arrivals(files: DataFrame) -> DataFrame:
+    return files.select("file_path", F.col("modified_at").alias("arrived_at"))
+
+
+def duplicate_events_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Per delivered file: lines that are new events, repeats, resends, bad or keyless.
+
+    Each uuid's first occurrence is the smallest (arrival, file, line) - one grouped `min`
+    that combines on the map side. Joining it back classifies every line: another file
+    means sent before, the same file at a later line a repeat, the same line a new event.
+    """
+    from tideline.functions.json_lines import is_blank, object_fields
+    ok, obj = object_fields(F.col("line"), ["uuid"])
+    rows = (lines.where(~is_blank(F.col("line"))).join(_arrivals(files), "file_path", "left")
+            .select("file_path", "line_no", "arrived_at", ok.alias("ok"), obj.getField("uuid").alias("uuid")))
+    keyed = rows.where(F.col("ok") & F.col("uuid").isNotNull())
+    first = keyed.groupBy("uuid").agg(F.min(F.struct("arrived_at", "file_path", "line_no")).alias("first"))
+    classified = rows.join(first, "uuid", "left").select(
+        "file_path", "arrived_at",
+        F.when(~F.col("ok"), "bad").when(F.col("uuid").isNull(), "null_uuid")
+        .when(F.col("first.file_path") != F.col("file_path"), "seen_before")
+        .when(F.col("first.line_no") != F.col("line_no"), "repeat")
+        .otherwise("new").alias("kind"))
+    kind = F.col("kind")
+    return classified.groupBy("file_path").agg(
+        F.max("arrived_at").alias("arrived_at"), F.count(F.lit(1)).alias("lines"),
+        F.count_if(kind == "bad").alias("bad_lines"), F.count_if(kind == "null_uuid").alias("null_uuid_lines"),
+        F.count_if(kind == "seen_before").alias("seen_before"),
+        F.count_if(kind == "repeat").alias("repeats_in_file"), F.count_if(kind == "new").alias("new_events"))
+
+
+def schema_drift_report(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """When each top-level field first arrived, and in how many files and lines it shows."""
+    from tideline.functions.json_lines import top_level_keys
+    keyed = lines.select("file_path", top_level_keys(F.col("line")).alias("keys")).where(F.col("keys").isNotNull())
+    total = keyed.agg(F.count(F.lit(1))).scalar()
+    per_key = (keyed.select("file_path", F.explode("keys").alias("field_name"))
+               .join(_arrivals(files), "file_path", "left"))
+    out = per_key.groupBy("field_name").agg(
+        F.min(F.struct("arrived_at", "file_path")).alias("first"),
+        F.count_distinct("file_path").alias("files_with_field"), F.count(F.lit(1)).alias("lines_with_field"))
+    return out.select("field_name", F.col("first.file_path").alias("first_file"),
+                      F.col("first.arrived_at").alias("first_seen_at"), "files_with_field",
+                      "lines_with_field", (F.col("lines_with_field") / total).alias("line_share"))
+
+
+EXPORT_NAME = r"^(.*/)?([^/_]+)_(\d{4}-\d{2}-\d{2})_(\d{2})#[^/]*$"
+
+
+def hourly_file_arrivals(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Files, lines and arrival delay per app and export hour, with empty hours filled in.
+
+    Hours come from each app's first to last export hour (`sequence`, one row per hour
+    per app); per-hour counts are joined onto them.
+    """
+    from tideline.functions.clean import parse_timestamp
+    from tideline.functions.json_lines import is_blank
+    name = F.col("file_path")
+    data = files.where(name.rlike(EXPORT_NAME)).select(
+        "file_path", "modified_at", F.regexp_extract(name, EXPORT_NAME, 2).alias("app"),
+        parse_timestamp(F.concat(F.regexp_extract(name, EXPORT_NAME, 3), F.lit(" "),
+                                 F.regexp_extract(name, EXPORT_NAME, 4), F.lit(":00:00"))).alias("export_hour"))
+    line_counts = (lines.where(~is_blank(F.col("line"))).groupBy("file_path")
+                   .agg(F.count(F.lit(1)).alias("n")))
+    per_hour = (data.join(line_counts, "file_path", "left").groupBy("app", "export_hour")
+                .agg(F.count(F.lit(1)).alias("files"), F.coalesce(F.sum("n"), F.lit(0)).alias("lines"),
+                     F.max("modified_at").alias("last_arrival")))
+    hours = (data.groupBy("app").agg(F.min("export_hour").alias("lo"), F.max("export_hour").alias("hi"))
+             .select("app", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("export_hour")))
+    out = hours.join(per_hour, ["app", "export_hour"], "left")
+    due = F.col("export_hour") + F.expr("INTERVAL 1 HOUR")
+    return out.select("app", "export_hour", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
+                      F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "last_arrival",
+                      (seconds_between(due, F.col("last_arrival")) / 60.0).alias("delay_minutes"))

@@ -75,7 +75,7 @@ def expect_or_drop_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
 def expect_warn_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three warning rules counted over the clean rows in one pass; no row is dropped."""
     rows = _clean_events(_lines(spark, data_dir), ["uuid", "ts_event", "id_session"])
-    return quality.warn_report(rows, quality.TRACKING_WARN_RULES)
+    return quality.warn_report(rows, quality.tracking_warn_rules())
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +187,37 @@ def events_by_country_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.events_by_country_platform(clean_table(_lines(spark, data_dir), cols))
 
 
-__all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "DataFrame", "SparkSession", "F", "CLEAN_COLUMNS", "TIME_FIELDS", "clean_columns",
-    "quality", "reports", "clean_table", "load", "parsed_events", "raw_events", "annotations"}]
+
+
+
+def expect_or_fail_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two loads under the must-hold rule valid_event_time: parsable rows only, then all rows.
+
+    Each load writes to a new folder; a load that meets a violating row fails and leaves
+    its target without committed rows.
+    """
+    from tideline.workspace import run_folder
+    rows = _clean_events(_lines(spark, data_dir))
+    rule = {"valid_event_time": F.col("ts_event").isNotNull()}
+    base = run_folder(spark, "expect-or-fail")
+    cases = [("parsable_only", rows.where(F.col("ts_event").isNotNull())), ("all", rows)]
+    return quality.fail_fast_loads(spark, cases, rule, base)
+
+
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "landing_files")
+
+
+def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: new events, repeats within the file, resends, bad and keyless lines."""
+    return reports.duplicate_events_report(_lines(spark, data_dir), _files(spark, data_dir))
+
+
+def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each top-level field first arrived and how widely it is present."""
+    return reports.schema_drift_report(_lines(spark, data_dir), _files(spark, data_dir))
+
+
+def hourly_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files, lines and arrival delay per app and export hour, including hours with no file."""
+    return reports.hourly_file_arrivals(_lines(spark, data_dir), _files(spark, data_dir))

@@ -95,9 +95,6 @@ class PipelinePaths:
         return f"{self.root}/system/events"
 
 
-VALID_UUID = {"valid_uuid": F.col("uuid").isNotNull()}
-
-
 def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str = "tracking_events",
                   bronze_name: str = "tracking_bronze", silver_name: str = "tracking_silver",
                   max_files_per_trigger: int | None = None) -> str:
@@ -108,7 +105,7 @@ def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str
     log.flow_definition(update, silver_name, [bronze_name])
     log.flush()
 
-    rule = holds(VALID_UUID["valid_uuid"])
+    rule = holds(F.col("uuid").isNotNull())
     bronze = RawIngest(spark, paths.bronze, max_files_per_trigger=max_files_per_trigger,
                        query_name=bronze_name, transform=lambda rows: rows.where(rule),
                        metrics={"passed": F.count_if(rule), "failed": F.count_if(~rule)})
