@@ -70,12 +70,10 @@ def test_parse_timestamp(spark):
               " 2024-05-02 08:08:24Z ", "soon", "n/a", "", "0000-00-00 00:00:00", "2024-05-02",
               "2024-02-30 00:00:00", "2024-05-02 08:08:24.1234567", None]
     got = _one(spark, values, parse_timestamp)
-    utc = dt.timezone.utc
     as_utc = [None if g is None else g.replace(tzinfo=None) for g in got]
     assert as_utc[:4] == [dt.datetime(2022, 3, 1, 13, 0), dt.datetime(2024, 5, 2, 8, 8, 24, 644557),
                           dt.datetime(2024, 5, 2, 8, 8, 24), dt.datetime(2024, 5, 2, 8, 8, 24)]
     assert as_utc[4:] == [None] * 8
-    assert utc is not None
 
 
 def test_utc_date_ignores_session_zone(spark):
