@@ -63,3 +63,38 @@ def campaign_customer_latest(lines: DataFrame) -> DataFrame:
                          F.col("r.CustomerId").alias("customer_id"),
                          F.col("r.StatusId").alias("status_id"), F.col("r.Priority").alias("priority"),
                          parse_timestamp(F.col("r.UpdatedAt")).alias("updated_at"), "versions")
+
+
+BILLING_SCHEMA = "AttemptId bigint, BilledSeconds string, Cost string, CallDate string"
+
+
+def _number(text):
+    """A number sent as a JSON number or as text with a decimal comma."""
+    return F.regexp_replace(text, ",", ".").try_cast("double")
+
+
+def billing_vs_talk(lines: DataFrame) -> DataFrame:
+    """Per call day and campaign: attempts, billed attempts, talk and billed seconds, cost,
+    and bills whose attempt is missing from the attempt exports.
+
+    Attempts and bills are first reduced to one row per AttemptId (resent copies count
+    once), then full-outer-joined on it; the join keys are unique on both sides.
+    """
+    attempts = (_folder_rows(lines, "AttemptsRawData", ATTEMPT_SCHEMA).where(F.col("AttemptId").isNotNull())
+                .groupBy("AttemptId").agg(F.first(F.struct("CampaignId", "CallStart", "TalkSeconds")).alias("a")))
+    bills = (_folder_rows(lines, "PbxBillingData", BILLING_SCHEMA).where(F.col("AttemptId").isNotNull())
+             .groupBy(F.col("AttemptId").alias("_bill_attempt"))
+             .agg(F.first(F.struct("BilledSeconds", "Cost", "CallDate")).alias("b")))
+    joined = attempts.join(bills, attempts["AttemptId"] == bills["_bill_attempt"], "full")
+    day = F.coalesce(utc_date(parse_timestamp(F.col("a.CallStart"))),
+                     F.col("b.CallDate").try_cast("date"))
+    rows = joined.select(day.alias("call_date"), F.col("a.CampaignId").alias("campaign_id"),
+                         F.col("AttemptId").isNotNull().alias("has_attempt"),
+                         F.col("_bill_attempt").isNotNull().alias("has_bill"),
+                         _number(F.col("a.TalkSeconds")).alias("talk"),
+                         _number(F.col("b.BilledSeconds")).alias("billed"), _number(F.col("b.Cost")).alias("cost"))
+    return rows.groupBy("call_date", "campaign_id").agg(
+        F.count_if("has_attempt").alias("attempts"),
+        F.count_if(F.col("has_attempt") & F.col("has_bill")).alias("billed_attempts"),
+        F.sum("talk").alias("talk_seconds"), F.sum("billed").alias("billed_seconds"),
+        F.sum("cost").alias("cost"), F.count_if(~F.col("has_attempt")).alias("bills_without_attempt"))

@@ -330,3 +330,24 @@ def hourly_file_arrivals(lines: DataFrame, files: DataFrame) -> DataFrame:
     return out.select("app", "export_hour", F.coalesce("files", F.lit(0)).cast("bigint").alias("files"),
                       F.coalesce("lines", F.lit(0)).cast("bigint").alias("lines"), "last_arrival",
                       (seconds_between(due, F.col("last_arrival")) / 60.0).alias("delay_minutes"))
+
+
+def session_funnel(clean_rows: DataFrame, steps=("home_page_viewed", "listing_page_viewed",
+                                                 "visit_scheduled")) -> DataFrame:
+    """Device sessions reaching each step of a funnel in order, per app and session day.
+
+    Per session, the first time of each step comes from one grouped aggregation; a
+    session reaches step k when it reached step k-1 and its first step-k event is not
+    earlier than the first event of step k-1.
+    """
+    rows = clean_rows.where(F.col("id_device").isNotNull() & F.col("id_session").isNotNull()
+                            & (F.col("id_session") != "-1"))
+    firsts = [F.min(F.when(F.col("event_type") == F.lit(s), F.col("ts_event"))).alias(f"s{i}")
+              for i, s in enumerate(steps)]
+    per = rows.groupBy("id_app", "id_device", "id_session").agg(F.min("ts_event").alias("start"), *firsts)
+    reached = [F.col("s0").isNotNull()]
+    for i in range(1, len(steps)):
+        reached.append(reached[-1] & F.col(f"s{i}").isNotNull() & (F.col(f"s{i}") >= F.col(f"s{i - 1}")))
+    return per.groupBy("id_app", utc_date(F.col("start")).alias("session_date")).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        *[F.count_if(r).alias(f"step{i + 1}_{steps[i]}") for i, r in enumerate(reached)])

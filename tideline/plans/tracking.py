@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from tideline.functions.clean import CLEAN_COLUMNS, TIME_FIELDS, clean_columns
 from tideline.operators import quality, reports
 from tideline.sources.tables import clean_events as _clean_events
-from tideline.sources.tables import clean_table, load, parsed_events, raw_events
+from tideline.sources.tables import clean_table, load, load_lines, parsed_events, raw_events
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "tracking_lines")
+    return load_lines(spark, data_dir, "tracking_lines")
 
 
 def clean_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,3 +221,9 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def hourly_file_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files, lines and arrival delay per app and export hour, including hours with no file."""
     return reports.hourly_file_arrivals(_lines(spark, data_dir), _files(spark, data_dir))
+
+
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device sessions going from a home-page view to a listing view to a scheduled visit."""
+    cols = ["id_app", "id_device", "id_session", "event_type", "ts_event", "uuid"]
+    return reports.session_funnel(clean_table(_lines(spark, data_dir), cols))

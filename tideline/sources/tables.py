@@ -16,6 +16,24 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df`, spread over the cluster's cores when its scan has fewer splits than that.
+
+    Line tables are parsed row by row, which is CPU-bound; a file with a single row
+    group would otherwise be parsed by one task. Large inputs already have more splits
+    than cores and pass through unchanged, without a shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def load_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table (file_path, line_no, line) of a data folder, spread for parsing."""
+    return spread(load(spark, data_dir, name))
+
+
 def raw_events(lines: DataFrame, fields: Iterable[str] = RAW_FIELDS,
                keep: Iterable[str] = ("file_path", "line_no")) -> DataFrame:
     """Raw rows of tracking lines: one per non-blank line, fields as text.

@@ -79,7 +79,7 @@ class SavedSchema:
     def widened(self, new_fields, run: int) -> SavedSchema:
         fields = list(self.fields)
         added = dict(self.added_in_run)
-        for f in sorted(set(new_fields) - set(fields)):
+        for f in [f for f in dict.fromkeys(new_fields) if f not in set(fields)]:
             fields.append(f)
             added[f] = run
         return SavedSchema(ordered_fields(fields), added, self.runs)
@@ -91,9 +91,10 @@ class SavedSchema:
 
 
 def ordered_fields(fields) -> list[str]:
-    """The 47 known tracking fields in their usual order, then the others by name."""
+    """The 47 known tracking fields in their usual order, then the others as given."""
+    fields = list(dict.fromkeys(fields))
     known = [f for f in RAW_FIELDS if f in set(fields)]
-    return known + sorted(set(fields) - set(RAW_FIELDS))
+    return known + [f for f in fields if f not in set(RAW_FIELDS)]
 
 
 def load_schema(spark: SparkSession, paths: IngestPaths) -> SavedSchema:
@@ -112,17 +113,22 @@ def save_schema(spark: SparkSession, paths: IngestPaths, schema: SavedSchema) ->
 
 
 def discover_fields(spark: SparkSession, folder: str) -> list[str]:
-    """Distinct top-level keys of the JSON-object lines of every file under `folder`.
+    """Top-level keys of the JSON-object lines under `folder`, in order of first arrival.
 
-    One distributed pass; only the distinct key names (as many as the schema is wide)
-    reach the driver.
+    Keys are ordered by the modification time and path of the first file holding them,
+    then by name. One distributed pass; only one row per distinct key (as many as the
+    schema is wide) reaches the driver.
     """
     from tideline.functions.json_lines import top_level_keys
     if not path_exists(spark, folder):
         return []
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
-    keys = text.select(F.explode(top_level_keys(F.col("value"))).alias("k")).distinct()
-    return [r.k for r in keys.collect()]
+    keys = text.select(F.explode(top_level_keys(F.col("value"))).alias("k"),
+                       F.col("_metadata.file_modification_time").alias("t"),
+                       F.col("_metadata.file_path").alias("p"))
+    first = keys.groupBy("k").agg(F.min(F.struct("t", "p")).alias("f"))
+    rows = first.select("k", "f.t", "f.p").collect()
+    return [r.k for r in sorted(rows, key=lambda r: (r.t, r.p, r.k))]
 
 
 def raw_rows(text: DataFrame, fields: list[str], guard: bool = True) -> DataFrame:
@@ -201,7 +207,7 @@ class RawIngest:
             save_schema(self.spark, self.paths, schema)
         elif not schema.fields:
             found = discover_fields(self.spark, self.paths.source)
-            schema = SavedSchema().widened(set(found) | set(self.partition_columns), 1)
+            schema = SavedSchema().widened([*found, *self.partition_columns], 1)
             save_schema(self.spark, self.paths, schema)
         return schema
 
@@ -252,7 +258,7 @@ class RawIngest:
                 new = new_fields_of(err)
                 if not new:
                     raise
-                self._widen(new)
+                self._widen(sorted(new))
                 self._query = self._start(**self._trigger)
 
     def run_available_now(self) -> RunResult:
