@@ -138,9 +138,11 @@ def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list
                      null_safe: bool = False, broadcast_limit: int = 2_000_000) -> DataFrame:
     """Source rows whose key is absent from `target_keys`; the source is not deduplicated.
 
-    By default a NULL key never matches, so such rows are always inserted; they bypass the
-    join and cannot pile up in one join task. With `null_safe`, NULL is a key value like
-    any other. When the source has at most `broadcast_limit` distinct keys (counted
+    `keys` may be several columns (for example a table name and a uuid); only the last
+    may be NULL. By default a NULL key never matches, so such rows are always inserted;
+    they bypass the join and cannot pile up in one join task. With `null_safe`, NULL in
+    the last key is a value like any other. Plain equality on the leading keys lets Spark
+    prune a target partitioned by them. When the source has at most `broadcast_limit` distinct keys (counted
     first), those keys are broadcast and the target is only scanned, not shuffled: the
     matching target keys come from a broadcast semi-join and the source is anti-joined to
     that small set. Larger sources use a shuffled anti-join.
@@ -159,7 +161,10 @@ def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list
     def on(left: DataFrame) -> Column:
         cond = None
         for i, k in enumerate(keys):
-            c = left[k].eqNullSafe(F.col(f"_key{i}")) if null_safe else left[k] == F.col(f"_key{i}")
+            if null_safe and k == last:
+                c = left[k].eqNullSafe(F.col(f"_key{i}"))
+            else:
+                c = left[k] == F.col(f"_key{i}")
             cond = c if cond is None else cond & c
         return cond
 

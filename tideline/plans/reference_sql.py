@@ -119,6 +119,81 @@ FROM (
 WHERE rn = 1
 """
 
+LATEST_LINEAGE_SQL = f"""
+SELECT origin.pipeline_id AS pipeline_id,
+       json_extract_string(details, '$.flow_definition.output_dataset') AS output_dataset,
+       CAST(json_extract(details, '$.flow_definition.input_datasets') AS VARCHAR) AS input_datasets
+FROM pipeline_log
+WHERE event_type = 'flow_definition' AND (origin.pipeline_id, origin.update_id) IN ({_LATEST})
+"""
+
+UPDATE_PROGRESS_EVENTS_SQL = f"""
+SELECT * FROM pipeline_log
+WHERE event_type = 'update_progress' AND origin.update_id = (
+  SELECT update_id FROM ({LATEST_UPDATE_SQL}) WHERE pipeline_name = 'tracking_events'
+  ORDER BY created_at DESC, update_id DESC LIMIT 1)
+"""
+
+LOAD_HISTORY_SQL = """
+SELECT update_id, written_at, rows_written,
+       CAST(row_number() OVER (ORDER BY written_at, update_id) AS BIGINT) AS version
+FROM (SELECT origin.update_id AS update_id, timestamp AS written_at,
+             TRY_CAST(json_extract_string(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS rows_written
+      FROM pipeline_log
+      WHERE event_type = 'flow_progress' AND origin.dataset_name = 'tracking_bronze'
+        AND json_extract_string(details, '$.flow_progress.status') = 'COMPLETED')
+"""
+
+EXPECTATION_HISTORY_SQL = f"""
+WITH sums AS (
+  SELECT update_id, e.dataset AS dataset, e.name AS expectation,
+         CAST(sum(e.passed_records) AS BIGINT) AS passed, CAST(sum(e.failed_records) AS BIGINT) AS failed
+  FROM (SELECT origin.update_id AS update_id, {_EXPECTATIONS} FROM pipeline_log WHERE event_type = 'flow_progress')
+  GROUP BY 1, 2, 3),
+created AS (
+  SELECT origin.update_id AS update_id, min(timestamp) AS created_at
+  FROM pipeline_log WHERE event_type = 'create_update' GROUP BY 1)
+SELECT s.update_id, c.created_at, dataset, expectation, passed, failed,
+       CASE WHEN passed + failed <> 0 THEN failed / (passed + failed) END AS failed_share
+FROM sums s LEFT JOIN created c ON s.update_id = c.update_id
+"""
+
+UPDATE_DURATIONS_SQL = """
+WITH ends AS (
+  SELECT update_id, state, ended_at FROM (
+    SELECT origin.update_id AS update_id, json_extract_string(details, '$.update_progress.state') AS state,
+           timestamp AS ended_at,
+           row_number() OVER (PARTITION BY origin.update_id ORDER BY timestamp DESC, id DESC) AS rn
+    FROM pipeline_log
+    WHERE event_type = 'update_progress'
+      AND json_extract_string(details, '$.update_progress.state') IN ('COMPLETED', 'FAILED', 'CANCELED'))
+  WHERE rn = 1)
+SELECT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id, timestamp AS created_at,
+       e.state AS final_state, e.ended_at,
+       epoch_us(e.ended_at - timestamp) / 1e6 AS duration_seconds
+FROM pipeline_log p LEFT JOIN ends e ON p.origin.update_id = e.update_id
+WHERE p.event_type = 'create_update'
+"""
+
+FLOW_THROUGHPUT_SQL = """
+WITH progress AS (
+  SELECT origin.update_id AS update_id, origin.flow_name AS flow_name, timestamp, id,
+         json_extract_string(details, '$.flow_progress.status') AS status,
+         TRY_CAST(json_extract_string(details, '$.flow_progress.metrics.num_output_rows') AS BIGINT) AS rows
+  FROM pipeline_log WHERE event_type = 'flow_progress'),
+done AS (
+  SELECT update_id, flow_name, rows, timestamp AS completed_at FROM (
+    SELECT *, row_number() OVER (PARTITION BY update_id, flow_name ORDER BY timestamp DESC, id DESC) AS rn
+    FROM progress WHERE status = 'COMPLETED') WHERE rn = 1),
+starts AS (SELECT update_id, flow_name, min(timestamp) AS started_at FROM progress GROUP BY 1, 2)
+SELECT d.update_id, d.flow_name, rows, started_at, completed_at,
+       epoch_us(completed_at - started_at) / 1e6 AS seconds,
+       CASE WHEN epoch_us(completed_at - started_at) <> 0
+            THEN rows / (epoch_us(completed_at - started_at) / 1e6) END AS rows_per_second
+FROM done d JOIN starts s ON d.update_id IS NOT DISTINCT FROM s.update_id
+                          AND d.flow_name IS NOT DISTINCT FROM s.flow_name
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -132,4 +207,10 @@ REFERENCE_SQL = {
     "dropped_rows_by_rule_daily": DROPPED_ROWS_BY_RULE_DAILY_SQL,
     "flow_failures": FLOW_FAILURES_SQL,
     "dataset_freshness": DATASET_FRESHNESS_SQL,
+    "latest_lineage": LATEST_LINEAGE_SQL,
+    "update_progress_events": UPDATE_PROGRESS_EVENTS_SQL,
+    "load_history": LOAD_HISTORY_SQL,
+    "expectation_history": EXPECTATION_HISTORY_SQL,
+    "update_durations": UPDATE_DURATIONS_SQL,
+    "flow_throughput": FLOW_THROUGHPUT_SQL,
 }

@@ -261,13 +261,18 @@ class RawIngest:
                 self._widen(sorted(new))
                 self._query = self._start(**self._trigger)
 
+    def _await_logging(self, query, every_s: float = 10.0) -> None:
+        """Wait for the query to end, appending its progress rows every `every_s` seconds."""
+        while not query.awaitTermination(every_s):
+            self.recorder.flush(self.spark, self.paths.progress_dir)
+
     def run_available_now(self) -> RunResult:
         """Load every file not loaded yet, then stop (one drained run)."""
         run = self._begin_run()
         try:
             self._trigger = {"availableNow": True}
             self._query = self._start(**self._trigger)
-            self._supervise(lambda q: q.awaitTermination())
+            self._supervise(self._await_logging)
         except BaseException:
             self.spark.streams.removeListener(self.recorder)
             raise
