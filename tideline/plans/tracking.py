@@ -66,16 +66,32 @@ def corrupt_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.corrupt_lines(_lines(spark, data_dir))
 
 
+def _rules_load(spark: SparkSession, rows: DataFrame, rules, job: str, dataset: str, drop: bool) -> dict:
+    from tideline.streaming.runlog import RunLog
+    from tideline.workspace import run_folder
+    base = run_folder(spark, job)
+    log = RunLog(spark, f"{base}/system/events", "tracking_rules")
+    update = log.begin_update()
+    log.flow_definition(update, dataset, [])
+    return quality.load_with_rules(spark, rows, rules, f"{base}/tables/{dataset}", log, update, dataset, drop)
+
+
 def expect_or_drop_uuid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rule valid_uuid over raw rows (bad lines have a NULL uuid): counts and rows kept."""
-    raw = raw_events(_lines(spark, data_dir), ["uuid"])
-    return quality.drop_report(raw, {"valid_uuid": F.col("uuid").isNotNull()})
+    """Load raw rows (one per non-blank line; bad lines have a NULL uuid) under rule
+    valid_uuid: rows without a uuid are dropped, and the counts go to a run log."""
+    from tideline.functions.clean import RAW_FIELDS
+    raw = raw_events(_lines(spark, data_dir), RAW_FIELDS).drop("_line", "_is_object")
+    rules = {"valid_uuid": F.col("uuid").isNotNull()}
+    counts = _rules_load(spark, raw, rules, "expect-or-drop", "tracking_bronze", drop=True)
+    return quality.rule_rows(spark, counts, with_input=True)
 
 
 def expect_warn_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three warning rules counted over the clean rows in one pass; no row is dropped."""
-    rows = _clean_events(_lines(spark, data_dir), ["uuid", "ts_event", "id_session"])
-    return quality.warn_report(rows, quality.tracking_warn_rules())
+    """Load the clean rows under three warning rules counted in one pass; no row is dropped
+    and the counts go to a run log."""
+    rows = _clean_events(_lines(spark, data_dir))
+    counts = _rules_load(spark, rows, quality.tracking_warn_rules(), "expect-warn", "tracking_silver", drop=False)
+    return quality.rule_rows(spark, counts, with_input=False)
 
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
