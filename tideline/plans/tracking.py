@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.functions.clean import CLEAN_COLUMNS, TIME_FIELDS, clean_columns
+from tideline.functions.clean import TIME_FIELDS, clean_columns
 from tideline.operators import quality, reports
 from tideline.sources.tables import clean_events as _clean_events
 from tideline.sources.tables import clean_table, load, load_lines, parsed_events, raw_events

@@ -33,19 +33,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(jpath)]
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under `folder`, empty ones included: path, name, bytes, modified_at.
-
-    Names starting with `_` or `.` are kept; callers decide what they ignore. The listing
-    streams from the file system's recursive iterator into a DataFrame.
-    """
+def list_file_status(spark: SparkSession, folder: str) -> list[tuple[str, str, int, int]]:
+    """(location, name, bytes, modified ms) of every file under `folder`, recursively."""
     fs, jpath = _fs(spark, folder)
-    rows = []
+    out = []
     it = fs.listFiles(jpath, True)
     while it.hasNext():
         st = it.next()
         p = st.getPath()
-        rows.append((p.toUri().getPath(), p.getName(), int(st.getLen()), int(st.getModificationTime())))
+        out.append((p.toString(), p.getName(), int(st.getLen()), int(st.getModificationTime())))
+    return out
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Every file under `folder`, empty ones included: path, name, bytes, modified_at.
+
+    Names starting with `_` or `.` are kept; callers decide what they ignore. Listing a
+    folder is metadata work done by the driver, as Spark's own file index does.
+    """
+    rows = [(p, n, b, m) for p, n, b, m in list_file_status(spark, folder)]
     df = spark.createDataFrame(rows, "path string, name string, bytes bigint, modified_ms bigint")
     return df.select("path", "name", "bytes", F.timestamp_millis("modified_ms").alias("modified_at"))
 

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.operators.tables import quote
 from tideline.sources.dialer import folder_schema
 from tideline.sources.files import path_exists, read_document, write_document
 
@@ -107,5 +106,3 @@ def export_reconcile(lines: DataFrame, loaded: DataFrame, listed: list[str]) ->
                          F.when(is_listed, F.coalesce("rows", F.lit(0))).cast("bigint").alias("loaded_rows"),
                          F.when(is_listed, F.coalesce(loaded["files"], F.lit(0))).cast("bigint").alias("loaded_files"))
 
-
-__all__ = ["FolderIngest", "folder_ingests", "ingest_many", "load_summary", "export_reconcile", "quote"]

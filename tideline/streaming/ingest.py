@@ -112,17 +112,25 @@ def save_schema(spark: SparkSession, paths: IngestPaths, schema: SavedSchema) ->
                    {"fields": schema.fields, "added_in_run": schema.added_in_run, "runs": schema.runs})
 
 
-def discover_fields(spark: SparkSession, folder: str) -> list[str]:
+def discover_fields(spark: SparkSession, folder: str, max_files: int | None = 1000) -> list[str]:
     """Top-level keys of the JSON-object lines under `folder`, in order of first arrival.
 
-    Keys are ordered by the modification time and path of the first file holding them,
-    then by name. One distributed pass; only one row per distinct key (as many as the
-    schema is wide) reaches the driver.
+    Reads the `max_files` earliest-arrived data files (all with None); a key that only
+    later files hold is added by the ingest's new-field check when it arrives. Keys are
+    ordered by the modification time and path of the first file holding them, then by
+    name. Only one row per distinct key (as many as the schema is wide) reaches the driver.
     """
     from tideline.functions.json_lines import top_level_keys
+    from tideline.sources.files import list_file_status
     if not path_exists(spark, folder):
         return []
-    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    files = [f for f in list_file_status(spark, folder) if not f[1].startswith(("_", ".")) and f[2] > 0]
+    files.sort(key=lambda f: (f[3], f[0]))
+    if max_files is not None:
+        files = files[:max_files]
+    if not files:
+        return []
+    text = spark.read.text([f[0] for f in files])
     keys = text.select(F.explode(top_level_keys(F.col("value"))).alias("k"),
                        F.col("_metadata.file_modification_time").alias("t"),
                        F.col("_metadata.file_path").alias("p"))
