@@ -153,9 +153,10 @@ def raw_rows(text: DataFrame, fields: list[str], guard: bool = True) -> DataFram
         new = F.array_except(F.coalesce(F.json_object_keys(line), F.array().cast("array<string>")), known)
         rows = rows.where(F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("tideline-new-fields"), F.to_json(new), F.lit("end"))).cast("boolean")))
-    return rows.select(*[obj.getField(f).alias(column_name(f)) for f in fields],
-                       F.col("_metadata.file_path").alias(FILE_COLUMN),
-                       F.when(~ok, line).alias(CORRUPT_COLUMN))
+    staged = rows.select(obj.alias("_obj"), F.col("_metadata.file_path").alias(FILE_COLUMN),
+                         F.when(~ok, line).alias(CORRUPT_COLUMN))
+    return staged.select(*[F.col("_obj").getField(f).alias(column_name(f)) for f in fields],
+                         FILE_COLUMN, CORRUPT_COLUMN)
 
 
 def new_fields_of(error: Exception) -> list[str] | None:
