@@ -257,3 +257,29 @@ def test_approximations_within_bounds(spark, case):
             lo = max(1, int((p - 0.01) * len(values)))
             hi = min(len(values), -int(-(p + 0.01) * len(values) // 1))
             assert values[lo - 1] - 1e-6 <= got <= values[hi - 1] + 1e-6
+
+
+def test_session_funnel(spark, case):
+    folder, _, objs = case
+    rows = _clean_table(objs)
+    sessions = defaultdict(list)
+    for r in rows:
+        if r["id_device"] is not None and r["id_session"] is not None and r["id_session"] != "-1":
+            sessions[(r["id_app"], r["id_device"], r["id_session"])].append(r)
+    steps = ["home_page_viewed", "listing_page_viewed", "visit_scheduled"]
+    out = defaultdict(lambda: [0, 0, 0, 0])
+    for (app, _, _), rs in sessions.items():
+        times = [r["ts_event"] for r in rs if r["ts_event"] is not None]
+        day = min(times).date() if times else None
+        firsts = [min((r["ts_event"] for r in rs if r["event_type"] == s and r["ts_event"] is not None), default=None)
+                  for s in steps]
+        g = out[(app, day)]
+        g[0] += 1
+        ok = firsts[0] is not None
+        g[1] += ok
+        ok = ok and firsts[1] is not None and firsts[1] >= firsts[0]
+        g[2] += ok
+        ok = ok and firsts[2] is not None and firsts[2] >= firsts[1]
+        g[3] += ok
+    assert_same_rows(tracking.session_funnel(spark, folder).collect(),
+                     [(a, d, *v) for (a, d), v in out.items()])

@@ -65,7 +65,7 @@ def campaign_customer_latest(lines: DataFrame) -> DataFrame:
                          parse_timestamp(F.col("r.UpdatedAt")).alias("updated_at"), "versions")
 
 
-BILLING_SCHEMA = "AttemptId bigint, BilledSeconds string, Cost string, CallDate string"
+BILLING_SCHEMA = "CallId bigint, AttemptId bigint, BilledSeconds string, Cost string, CallDate string"
 
 
 def _number(text):
@@ -77,24 +77,56 @@ def billing_vs_talk(lines: DataFrame) -> DataFrame:
     """Per call day and campaign: attempts, billed attempts, talk and billed seconds, cost,
     and bills whose attempt is missing from the attempt exports.
 
-    Attempts and bills are first reduced to one row per AttemptId (resent copies count
-    once), then full-outer-joined on it; the join keys are unique on both sides.
+    Resent copies count once: attempts are reduced to one row per AttemptId and bills to
+    one per CallId; an attempt's bills (it can have several) are summed before the
+    full outer join on AttemptId, whose keys are then unique on both sides.
     """
     attempts = (_folder_rows(lines, "AttemptsRawData", ATTEMPT_SCHEMA).where(F.col("AttemptId").isNotNull())
                 .groupBy("AttemptId").agg(F.first(F.struct("CampaignId", "CallStart", "TalkSeconds")).alias("a")))
-    bills = (_folder_rows(lines, "PbxBillingData", BILLING_SCHEMA).where(F.col("AttemptId").isNotNull())
-             .groupBy(F.col("AttemptId").alias("_bill_attempt"))
-             .agg(F.first(F.struct("BilledSeconds", "Cost", "CallDate")).alias("b")))
+    one_bill = (_folder_rows(lines, "PbxBillingData", BILLING_SCHEMA).where(F.col("CallId").isNotNull())
+                .groupBy("CallId").agg(F.first(F.struct("AttemptId", "BilledSeconds", "Cost", "CallDate")).alias("b"))
+                .select("b.*").where(F.col("AttemptId").isNotNull()))
+    bills = one_bill.groupBy(F.col("AttemptId").alias("_bill_attempt")).agg(
+        F.sum(_number(F.col("BilledSeconds"))).alias("billed"), F.sum(_number(F.col("Cost"))).alias("cost"),
+        F.min(F.col("CallDate").try_cast("date")).alias("bill_date"))
     joined = attempts.join(bills, attempts["AttemptId"] == bills["_bill_attempt"], "full")
-    day = F.coalesce(utc_date(parse_timestamp(F.col("a.CallStart"))),
-                     F.col("b.CallDate").try_cast("date"))
+    day = F.coalesce(utc_date(parse_timestamp(F.col("a.CallStart"))), F.col("bill_date"))
     rows = joined.select(day.alias("call_date"), F.col("a.CampaignId").alias("campaign_id"),
                          F.col("AttemptId").isNotNull().alias("has_attempt"),
                          F.col("_bill_attempt").isNotNull().alias("has_bill"),
-                         _number(F.col("a.TalkSeconds")).alias("talk"),
-                         _number(F.col("b.BilledSeconds")).alias("billed"), _number(F.col("b.Cost")).alias("cost"))
+                         _number(F.col("a.TalkSeconds")).alias("talk"), "billed", "cost")
     return rows.groupBy("call_date", "campaign_id").agg(
         F.count_if("has_attempt").alias("attempts"),
         F.count_if(F.col("has_attempt") & F.col("has_bill")).alias("billed_attempts"),
         F.sum("talk").alias("talk_seconds"), F.sum("billed").alias("billed_seconds"),
         F.sum("cost").alias("cost"), F.count_if(~F.col("has_attempt")).alias("bills_without_attempt"))
+
+
+AGENT_STATE_SCHEMA = "AgentStateId bigint, AgentId bigint, StatusId bigint, StateStart string, DurationSeconds string"
+STATUS_SCHEMA = "Id bigint, Description string"
+
+
+def agent_occupancy(lines: DataFrame) -> DataFrame:
+    """Time each agent spent in each state per day, with the state's name and day share.
+
+    State records sent more than once count once. A status name comes from the newest
+    delivery of the status reference folder. The day share divides by the agent's total
+    for the day, a window over at most one row per state of that agent-day.
+    """
+    from pyspark.sql import Window
+    states = (_folder_rows(lines, "AgentStateRawData", AGENT_STATE_SCHEMA)
+              .where(F.col("AgentStateId").isNotNull()).groupBy("AgentStateId")
+              .agg(F.first(F.struct("AgentId", "StatusId", "StateStart", "DurationSeconds")).alias("s"))
+              .select("s.*"))
+    names = (_folder_rows(lines, "Info_AgentStatus", STATUS_SCHEMA, keep=["file_path", "line_no"])
+             .where(F.col("Id").isNotNull()).groupBy("Id")
+             .agg(F.max_by("Description", F.struct("file_path", "line_no")).alias("status")))
+    per_state = (states.select(utc_date(parse_timestamp(F.col("StateStart"))).alias("state_date"),
+                               F.col("AgentId").alias("agent_id"), "StatusId",
+                               _number(F.col("DurationSeconds")).alias("seconds"))
+                 .groupBy("state_date", "agent_id", "StatusId")
+                 .agg(F.count(F.lit(1)).alias("states"), F.sum("seconds").alias("seconds")))
+    named = per_state.join(names, per_state["StatusId"] == names["Id"], "left")
+    day = Window.partitionBy("state_date", "agent_id")
+    return named.select("state_date", "agent_id", F.col("StatusId").alias("status_id"), "status", "states",
+                        "seconds", (F.col("seconds") / F.sum("seconds").over(day)).alias("day_share"))
