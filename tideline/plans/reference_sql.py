@@ -6,13 +6,18 @@ Counters are cast back to BIGINT (DuckDB sums to HUGEINT) and days are taken in
 
 from __future__ import annotations
 
-# Clean rows with a uuid: lines that are one JSON object.
-_CLEAN_KEYS = """
+# Lines that are one JSON object (DuckDB evaluates both sides of AND, so guard with CASE).
+_OBJECTS = """
+    SELECT file_path, line_no, line FROM (
+      SELECT file_path, line_no, CASE WHEN json_valid(line) THEN line END AS line FROM tracking_lines)
+    WHERE json_type(line) = 'OBJECT'
+"""
+
+_CLEAN_KEYS = f"""
     SELECT json_extract_string(line, '$.app') AS id_app,
            json_extract_string(line, '$.uuid') AS uuid,
            json_extract_string(line, '$.event_type') AS event_type
-    FROM tracking_lines
-    WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+    FROM ({_OBJECTS})
 """
 
 ROW_COUNT_SQL = f"""
@@ -194,6 +199,47 @@ FROM done d JOIN starts s ON d.update_id IS NOT DISTINCT FROM s.update_id
                           AND d.flow_name IS NOT DISTINCT FROM s.flow_name
 """
 
+_OBJECT_LINES = f"FROM ({_OBJECTS})"
+
+CORRUPT_LINES_SQL = f"""
+SELECT file_path, line_no, line, CAST(length(line) AS INTEGER) AS line_length
+FROM tracking_lines
+WHERE regexp_replace(line, '\\s', '', 'g') <> ''
+  AND (file_path, line_no) NOT IN (SELECT (file_path, line_no) FROM ({_OBJECTS}))
+"""
+
+STRING_SCHEMA_SQL = f"""
+SELECT field_name, 'string' AS data_type, CAST(count(*) AS BIGINT) AS lines_with_field
+FROM (SELECT DISTINCT file_path, line_no, unnest(json_keys(line)) AS field_name {_OBJECT_LINES})
+GROUP BY field_name
+"""
+
+PAYING_FLAG_SQL = f"""
+SELECT paying,
+       CASE WHEN lower(regexp_replace(paying, '^\\s+|\\s+$', '', 'g')) IN ('t', 'true', 'y', 'yes', '1') THEN true
+            WHEN lower(regexp_replace(paying, '^\\s+|\\s+$', '', 'g')) IN ('f', 'false', 'n', 'no', '0') THEN false
+       END AS is_paying,
+       CAST(count(*) AS BIGINT) AS lines
+FROM (SELECT json_extract_string(line, '$.paying') AS paying {_OBJECT_LINES})
+GROUP BY paying
+"""
+
+HOUSE_ID_SQL = f"""
+SELECT json_extract_string(line, '$.event_properties.house_id') AS ep_house_id, CAST(count(*) AS BIGINT) AS lines
+{_OBJECT_LINES}
+GROUP BY 1
+"""
+
+UTM_ATTRIBUTION_SQL = f"""
+SELECT entrance_uri,
+       coalesce(nullif(regexp_extract(entrance_uri, 'utm_source=([^&|$]+)', 1), ''), 'direct') AS up_utm_source,
+       coalesce(nullif(regexp_extract(entrance_uri, 'utm_medium=([^&|$]+)', 1), ''), 'direct') AS up_utm_medium,
+       coalesce(nullif(regexp_extract(entrance_uri, 'utm_campaign=([^&|$]+)', 1), ''), 'direct') AS up_utm_campaign,
+       coalesce(nullif(regexp_extract(entrance_uri, 'utm_content=([^&|$]+)', 1), ''), 'direct') AS up_utm_content,
+       coalesce(nullif(regexp_extract(entrance_uri, 'utm_term=([^&|$]+)', 1), ''), 'direct') AS up_utm_term
+FROM (SELECT DISTINCT json_extract_string(line, '$.user_properties.entrance_uri') AS entrance_uri {_OBJECT_LINES})
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -213,4 +259,9 @@ REFERENCE_SQL = {
     "expectation_history": EXPECTATION_HISTORY_SQL,
     "update_durations": UPDATE_DURATIONS_SQL,
     "flow_throughput": FLOW_THROUGHPUT_SQL,
+    "corrupt_lines_quarantine": CORRUPT_LINES_SQL,
+    "infer_string_schema": STRING_SCHEMA_SQL,
+    "paying_flag": PAYING_FLAG_SQL,
+    "house_id_property": HOUSE_ID_SQL,
+    "utm_attribution": UTM_ATTRIBUTION_SQL,
 }
