@@ -283,3 +283,85 @@ def test_session_funnel(spark, case):
         g[3] += ok
     assert_same_rows(tracking.session_funnel(spark, folder).collect(),
                      [(a, d, *v) for (a, d), v in out.items()])
+
+
+def _files(folder):
+    return pq.read_table(f"{folder}/landing_files.parquet").to_pylist()
+
+
+def _naive(ts):
+    return ts.astimezone(UTC).replace(tzinfo=None) if ts.tzinfo else ts
+
+
+def test_duplicate_events_report(spark, case):
+    folder, table, _ = case
+    files = {f["file_path"]: _naive(f["modified_at"]) for f in _files(folder)}
+    lines = sorted((r for r in table if r["line"].strip()), key=lambda r: (files[r["file_path"]], r["file_path"], r["line_no"]))
+    first = {}
+    for r in lines:
+        o = _obj(r["line"])
+        if o is not None and o.get("uuid") is not None:
+            first.setdefault(o["uuid"], (r["file_path"], r["line_no"]))
+    out = defaultdict(lambda: [0, 0, 0, 0, 0, 0])
+    for r in lines:
+        o = _obj(r["line"])
+        g = out[r["file_path"]]
+        g[0] += 1
+        if o is None:
+            g[1] += 1
+        elif o.get("uuid") is None:
+            g[2] += 1
+        elif first[o["uuid"]][0] != r["file_path"]:
+            g[3] += 1
+        elif first[o["uuid"]][1] != r["line_no"]:
+            g[4] += 1
+        else:
+            g[5] += 1
+    expected = [(f, files[f], *v) for f, v in out.items()]
+    assert_same_rows(tracking.duplicate_events_report(spark, folder).collect(), expected)
+
+
+def test_schema_drift_report(spark, case):
+    folder, table, _ = case
+    files = {f["file_path"]: _naive(f["modified_at"]) for f in _files(folder)}
+    firsts, file_sets, counts, total = {}, defaultdict(set), Counter(), 0
+    for r in table:
+        o = _obj(r["line"])
+        if o is None:
+            continue
+        total += 1
+        for k in set(o):
+            counts[k] += 1
+            file_sets[k].add(r["file_path"])
+            key = (files[r["file_path"]], r["file_path"])
+            if k not in firsts or key < firsts[k]:
+                firsts[k] = key
+    expected = [(k, firsts[k][1], firsts[k][0], len(file_sets[k]), n, n / total) for k, n in counts.items()]
+    assert_same_rows(tracking.schema_drift_report(spark, folder).collect(), expected)
+
+
+def test_hourly_file_arrivals(spark, case):
+    folder, table, _ = case
+    name = re.compile(r"^(.*/)?([^/_]+)_(\d{4}-\d{2}-\d{2})_(\d{2})#[^/]*$")
+    lines = Counter(r["file_path"] for r in table if r["line"].strip())
+    per_hour = defaultdict(lambda: [0, 0, None])
+    for f in _files(folder):
+        m = name.match(f["file_path"])
+        if not m:
+            continue
+        hour = dt.datetime.strptime(f"{m.group(3)} {m.group(4)}", "%Y-%m-%d %H")
+        g = per_hour[(m.group(2), hour)]
+        g[0] += 1
+        g[1] += lines[f["file_path"]]
+        arrived = _naive(f["modified_at"])
+        g[2] = arrived if g[2] is None or arrived > g[2] else g[2]
+    expected = []
+    for app in {a for a, _ in per_hour}:
+        hours = sorted(h for a, h in per_hour if a == app)
+        h = hours[0]
+        while h <= hours[-1]:
+            files_n, lines_n, last = per_hour.get((app, h), [0, 0, None])
+            delay = None if last is None else (last - (h + dt.timedelta(hours=1))).total_seconds() / 60
+            expected.append((app, h, files_n, lines_n, last, delay))
+            h += dt.timedelta(hours=1)
+    assert_same_rows(tracking.hourly_file_arrivals(spark, folder).collect(), expected)

@@ -16,10 +16,6 @@ from tideline.functions.clean import (
 )
 
 
-def _count_if(cond: Column) -> Column:
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
 def utm_attribution(raw: DataFrame) -> DataFrame:
     """Campaign parameters of each distinct entrance URL (NULL URL included)."""
     uris = (raw.select(F.get_json_object("user_properties", "$.entrance_uri").alias("entrance_uri"))

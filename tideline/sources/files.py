@@ -8,7 +8,6 @@ Spark itself.
 from __future__ import annotations
 
 import json
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,15 +67,6 @@ def relative_path(location, folder: str):
                   F.substring(no_scheme, len(prefix) + 1, 1 << 30)).otherwise(no_scheme)
 
 
-def local_prefix(folder: str) -> str:
-    """The path part of a folder location, as file locations report it."""
-    if "://" in folder:
-        folder = "/" + folder.split("://", 1)[1].split("/", 1)[1]
-    elif folder.startswith("file:"):
-        folder = folder[len("file:"):]
-    return unquote(folder).rstrip("/")
-
-
 def write_document(spark: SparkSession, path: str, doc: dict) -> None:
     """Write a small JSON document as a one-line text folder (fails if it exists)."""
     spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1) \

@@ -23,8 +23,6 @@ How it runs:
 from __future__ import annotations
 
 import re
-import time
-import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
@@ -310,7 +308,3 @@ class RawIngest:
 
     def table(self) -> DataFrame:
         return read_raw(self.spark, self.paths)
-
-
-def new_run_id() -> str:
-    return f"{int(time.time())}-{uuid.uuid4().hex[:8]}"
