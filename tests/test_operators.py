@@ -80,3 +80,15 @@ def test_compaction_keeps_rows_and_reduces_files(spark):
     before = {r.p: r.files for r in file_stats(src, ["p"]).collect()}
     after = {r.p: r.files for r in file_stats(dst, ["p"]).collect()}
     assert all(after[p] == 1 and before[p] > 1 for p in before)
+
+
+def test_interrupted_commit_is_never_read(spark):
+    target = run_folder(spark, "test-interrupted") + "/t"
+    schema = spark.createDataFrame([], "uuid string, v int").schema
+    rows = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    # Data of an attempt whose commit was never recorded, as if the writer died.
+    rows.withColumn("_commit", F.lit("c1.dead")).write.partitionBy("_commit").parquet(target)
+    assert read_commits(spark, target, schema).count() == 0
+    assert append_commit(spark, rows, target, "c1")
+    assert not append_commit(spark, rows, target, "c1")
+    assert sorted((r.uuid, r.v) for r in read_commits(spark, target, schema).collect()) == [("a", 1), ("b", 2)]

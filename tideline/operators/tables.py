@@ -1,10 +1,11 @@
 """Table maintenance: snapshot, create-if-absent, publish with metadata, compact, merge.
 
 Tables are Parquet folders, optionally registered in the session catalog. Without a
-transactional table format, the insert-only merge appends each merge's rows as one
-commit folder `_commit=<id>` under the target; a replayed merge finds its commit complete
-(a `_SUCCESS` marker) and writes nothing, so a crash between write and bookkeeping never
-duplicates rows.
+transactional table format, the insert-only merge appends each merge's rows as a new
+commit folder under the target and then records the commit in a `_commits/` manifest;
+readers take only recorded commits. A replayed merge finds its commit recorded and writes
+nothing, and an attempt interrupted before it was recorded is never read, so a crash
+between write and bookkeeping neither duplicates nor exposes rows, and nothing is deleted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.sources.files import path_exists
+from tideline.sources.files import path_exists, write_document
 
 COMMIT_COLUMN = "_commit"
 
@@ -172,28 +173,52 @@ def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list
     return new if nulls is None else new.unionByName(nulls)
 
 
+MANIFEST = "_commits"
+
+
 def committed(spark: SparkSession, target: str, commit_id: str) -> bool:
-    return path_exists(spark, f"{target.rstrip('/')}/{COMMIT_COLUMN}={commit_id}/_SUCCESS")
+    """True when commit `commit_id` of the target folder is complete."""
+    return path_exists(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}")
 
 
-def append_commit(spark: SparkSession, rows: DataFrame, target: str, commit_id: str) -> bool:
-    """Write `rows` as commit `commit_id` of the target folder; False if already committed.
+def append_commit(spark: SparkSession, rows: DataFrame, target: str, commit_id: str,
+                  partition_by: tuple[str, ...] = ()) -> bool:
+    """Add `rows` to the target folder as commit `commit_id`; False if already committed.
 
-    A commit folder without its `_SUCCESS` marker is the remainder of an interrupted write
-    of this same commit and is replaced.
+    The rows go to a new folder `_commit=<commit id>.<attempt>` (below any `partition_by`
+    folders), written in append mode so nothing present is touched. The commit becomes
+    visible when its manifest entry `_commits/<commit id>` is written; an attempt that died
+    before that is never read, and a replay writes a fresh attempt.
     """
     if committed(spark, target, commit_id):
         return False
-    rows.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{COMMIT_COLUMN}={commit_id}")
+    attempt = f"{commit_id}.{uuid.uuid4().hex[:8]}"
+    (rows.withColumn(COMMIT_COLUMN, F.lit(attempt)).write.mode("append")
+     .partitionBy(*partition_by, COMMIT_COLUMN).parquet(target))
+    write_document(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}", {"attempt": attempt})
     return True
 
 
-def read_commits(spark: SparkSession, target: str, schema: T.StructType) -> DataFrame:
-    """All committed rows of a commit-folder table, without the commit column."""
-    full = T.StructType([*schema.fields, T.StructField(COMMIT_COLUMN, T.StringType())])
-    if not path_exists(spark, target):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(full).parquet(target).drop(COMMIT_COLUMN)
+def committed_attempts(spark: SparkSession, target: str) -> DataFrame:
+    """The attempt folder name of every complete commit (one row per commit)."""
+    manifest = f"{target.rstrip('/')}/{MANIFEST}"
+    if not path_exists(spark, manifest):
+        return spark.createDataFrame([], "attempt string")
+    docs = spark.read.text(f"{manifest}/*")
+    return docs.select(F.get_json_object("value", "$.attempt").alias("attempt"))
+
+
+def read_commits(spark: SparkSession, target: str, schema: T.StructType,
+                 partition_by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows of the complete commits of a commit-folder table, without the commit column."""
+    full = T.StructType([*schema.fields, *[T.StructField(c, T.StringType()) for c in partition_by
+                                            if c not in schema.fieldNames()],
+                         T.StructField(COMMIT_COLUMN, T.StringType())])
+    if not path_exists(spark, f"{target.rstrip('/')}/{MANIFEST}"):
+        return spark.createDataFrame([], T.StructType([f for f in full.fields if f.name != COMMIT_COLUMN]))
+    data = spark.read.schema(full).parquet(target)
+    done = committed_attempts(spark, target)
+    return data.join(done, data[COMMIT_COLUMN] == done["attempt"], "left_semi").drop(COMMIT_COLUMN)
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, target: str, schema: T.StructType,
