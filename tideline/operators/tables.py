@@ -10,6 +10,7 @@ between write and bookkeeping neither duplicates nor exposes rows, and nothing i
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tideline.sources.files import path_exists, write_document
+from tideline.sources.files import path_exists, write_text_file
 
 COMMIT_COLUMN = "_commit"
 
@@ -178,7 +179,7 @@ MANIFEST = "_commits"
 
 def committed(spark: SparkSession, target: str, commit_id: str) -> bool:
     """True when commit `commit_id` of the target folder is complete."""
-    return path_exists(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}")
+    return path_exists(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}.json")
 
 
 def append_commit(spark: SparkSession, rows: DataFrame, target: str, commit_id: str,
@@ -187,7 +188,7 @@ def append_commit(spark: SparkSession, rows: DataFrame, target: str, commit_id:
 
     The rows go to a new folder `_commit=<commit id>.<attempt>` (below any `partition_by`
     folders), written in append mode so nothing present is touched. The commit becomes
-    visible when its manifest entry `_commits/<commit id>` is written; an attempt that died
+    visible when its manifest entry `_commits/<commit id>.json` is written; an attempt that died
     before that is never read, and a replay writes a fresh attempt.
     """
     if committed(spark, target, commit_id):
@@ -195,7 +196,7 @@ def append_commit(spark: SparkSession, rows: DataFrame, target: str, commit_id:
     attempt = f"{commit_id}.{uuid.uuid4().hex[:8]}"
     (rows.withColumn(COMMIT_COLUMN, F.lit(attempt)).write.mode("append")
      .partitionBy(*partition_by, COMMIT_COLUMN).parquet(target))
-    write_document(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}", {"attempt": attempt})
+    write_text_file(spark, f"{target.rstrip('/')}/{MANIFEST}/{commit_id}.json", json.dumps({"attempt": attempt}))
     return True
 
 
@@ -204,7 +205,7 @@ def committed_attempts(spark: SparkSession, target: str) -> DataFrame:
     manifest = f"{target.rstrip('/')}/{MANIFEST}"
     if not path_exists(spark, manifest):
         return spark.createDataFrame([], "attempt string")
-    docs = spark.read.text(f"{manifest}/*")
+    docs = spark.read.text(manifest)
     return docs.select(F.get_json_object("value", "$.attempt").alias("attempt"))
 
 

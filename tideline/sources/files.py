@@ -67,6 +67,20 @@ def relative_path(location, folder: str):
                   F.substring(no_scheme, len(prefix) + 1, 1 << 30)).otherwise(no_scheme)
 
 
+def write_text_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create the small file `path` holding `text`; fails if it exists.
+
+    On object stores the file appears whole when it is closed, so a reader sees it
+    complete or not at all.
+    """
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
 def write_document(spark: SparkSession, path: str, doc: dict) -> None:
     """Write a small JSON document as a one-line text folder (fails if it exists)."""
     spark.createDataFrame([(json.dumps(doc),)], "value string").coalesce(1) \
