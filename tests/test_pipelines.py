@@ -98,3 +98,16 @@ def test_typed_folder_ingest(spark):
     assert (summary.rows, summary.files, summary.corrupt_rows) == (4, 2, 1)
     corrupt = ing.read(spark).where(F.col("_corrupt_record").isNotNull()).first()
     assert corrupt.Id is None and corrupt._corrupt_record == '{"Id": 3'
+
+
+def test_typed_folder_ingest_widens(spark):
+    base = _local(run_folder(spark, "t-dialer-widen"))
+    root = os.path.join(base, "exports")
+    _write(root, "exports/dialer/Calls/Calls_1.json", ['{"Id": 1, "Talk": 10}'], 1000)
+    ing = FolderIngest("Calls2", f"{root}/exports/dialer/Calls", f"{base}/tables/Calls", f"{base}/ckpt/Calls")
+    ingest_many(spark, [ing])
+    _write(root, "exports/dialer/Calls/Calls_2.json", ['{"Id": 2, "Talk": 5, "Url": "x"}'], 2000)
+    ingest_many(spark, [ing])
+    rows = {r.Id: r for r in ing.read(spark).collect()}
+    assert set(rows) == {1, 2} and rows[2].Url == "x" and rows[1].Url is None
+    assert dict((f.name, f.dataType.simpleString()) for f in ing.schema(spark).fields)["Talk"] == "bigint"

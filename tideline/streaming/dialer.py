@@ -3,7 +3,9 @@
 Each listed folder gets its own stream and checkpoint: column types are inferred from the
 folder's files before the first run and saved in the checkpoint (later runs reuse them),
 a line that is not a JSON object is kept in `_corrupt_record`, and every row carries its
-source file. Streams run a few at a time; each registers its table with a comment.
+source file. A field that first appears in a later file widens the saved schema (saved
+fields keep their type) and the stream restarts, as the raw tracking ingest does. Streams
+run a few at a time; each registers its table with a comment.
 """
 
 from __future__ import annotations
@@ -15,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.sources.dialer import folder_schema
-from tideline.sources.files import path_exists, read_document, write_document
+from tideline.functions.json_lines import is_blank
+from tideline.sources.files import list_names, path_exists, read_document, write_document
 
 CORRUPT = "_corrupt_record"
 
@@ -27,23 +30,56 @@ class FolderIngest:
     table: str
     checkpoint: str
 
+    @property
+    def schema_dir(self) -> str:
+        return f"{self.checkpoint}/schema"
+
+    def _versions(self, spark: SparkSession) -> list[str]:
+        return sorted(n for n in list_names(spark, self.schema_dir) if n.startswith("v"))
+
     def schema(self, spark: SparkSession) -> T.StructType:
         """Saved column types, inferred from the folder's files on the first run."""
-        doc = f"{self.checkpoint}/schema"
-        if path_exists(spark, doc):
-            return T.StructType.fromJson(read_document(spark, doc))
+        versions = self._versions(spark)
+        if versions:
+            return T.StructType.fromJson(read_document(spark, f"{self.schema_dir}/{versions[-1]}"))
+        schema = folder_schema(self._infer(spark), True)
+        write_document(spark, f"{self.schema_dir}/v{0:06d}", schema.jsonValue())
+        return schema
+
+    def _infer(self, spark: SparkSession) -> T.StructType:
         inferred = spark.read.option("recursiveFileLookup", "true").json(self.source).schema
-        fields = T.StructType([f for f in inferred.fields if f.name != CORRUPT])
-        schema = folder_schema(fields, True)
-        write_document(spark, doc, schema.jsonValue())
+        return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
+
+    def widen(self, spark: SparkSession, new_fields: list[str]) -> T.StructType:
+        """Add newly seen fields with their inferred types; saved fields keep their type."""
+        current = self.schema(spark)
+        inferred = {f.name: f for f in folder_schema(self._infer(spark), False).fields}
+        known = [f for f in current.fields if f.name != CORRUPT]
+        added = [inferred.get(n, T.StructField(n, T.StringType())) for n in new_fields
+                 if n not in {f.name for f in known}]
+        schema = T.StructType([*known, *added, T.StructField(CORRUPT, T.StringType())])
+        write_document(spark, f"{self.schema_dir}/v{len(self._versions(spark)):06d}", schema.jsonValue())
         return schema
 
     def start(self, spark: SparkSession):
+        """Stream the folder's lines, parsed with the saved types.
+
+        A line with a top-level key the schema lacks fails its batch before it commits
+        (see `ingest_many`, which widens the schema and restarts).
+        """
         schema = self.schema(spark)
-        stream = (spark.readStream.schema(schema).option("columnNameOfCorruptRecord", CORRUPT)
-                  .option("recursiveFileLookup", "true").json(self.source)
-                  .select("*", F.col("_metadata.file_path").alias("input_file_name")))
-        return (stream.writeStream.format("parquet").option("checkpointLocation", f"{self.checkpoint}/stream")
+        fields = [f.name for f in schema.fields if f.name != CORRUPT]
+        line = F.col("value")
+        text = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+                .load(self.source).where(~is_blank(line)))
+        known = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
+        new = F.array_except(F.coalesce(F.json_object_keys(line), F.array().cast("array<string>")), known)
+        guarded = text.where(F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(
+            F.concat(F.lit("tideline-new-fields"), F.to_json(new), F.lit("end"))).cast("boolean")))
+        parsed = F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+        rows = guarded.select(parsed.alias("r"), F.col("_metadata.file_path").alias("input_file_name"))
+        return (rows.select("r.*", "input_file_name").writeStream.format("parquet")
+                .option("checkpointLocation", f"{self.checkpoint}/stream")
                 .queryName(f"dialer_{self.folder}").trigger(availableNow=True).start(self.table))
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -61,19 +97,33 @@ def folder_ingests(root: str, folders: list[str], tables_root: str,
 
 
 def ingest_many(spark: SparkSession, ingests: list[FolderIngest], max_parallel: int = 8) -> None:
-    """Run every folder's stream until its files are loaded, `max_parallel` at a time."""
+    """Run every folder's stream until its files are loaded, `max_parallel` at a time.
+
+    A stream stopped by a new field is widened and restarted on its checkpoint.
+    """
+    from pyspark.errors import StreamingQueryException
+    from tideline.streaming.ingest import new_fields_of
     for start in range(0, len(ingests), max_parallel):
         running = []
         for ing in ingests[start:start + max_parallel]:
             if not path_exists(spark, ing.source):
                 continue
-            running.append(ing.start(spark))
+            running.append((ing, ing.start(spark)))
             if not spark.catalog.tableExists(ing.folder):
                 spark.catalog.createTable(ing.folder, path=ing.table, source="parquet",
                                           schema=ing.schema(spark).add("input_file_name", "string"),
                                           description=f"Call-centre raw data for {ing.folder}")
-        for q in running:
-            q.awaitTermination()
+        for ing, query in running:
+            while True:
+                try:
+                    query.awaitTermination()
+                    break
+                except StreamingQueryException as err:
+                    new = new_fields_of(err)
+                    if not new:
+                        raise
+                    ing.widen(spark, sorted(new))
+                    query = ing.start(spark)
 
 
 def load_summary(spark: SparkSession, ingests: list[FolderIngest]) -> DataFrame:
