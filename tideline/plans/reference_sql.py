@@ -240,6 +240,76 @@ SELECT entrance_uri,
 FROM (SELECT DISTINCT json_extract_string(line, '$.user_properties.entrance_uri') AS entrance_uri {_OBJECT_LINES})
 """
 
+_NON_BLANK = "regexp_replace(line, '\\s', '', 'g') <> ''"
+
+EXPECT_OR_DROP_UUID_SQL = f"""
+SELECT 'valid_uuid' AS rule, CAST(count(*) AS BIGINT) AS input_rows, CAST(count(uuid) AS BIGINT) AS passed,
+       CAST(count(*) - count(uuid) AS BIGINT) AS failed, CAST(count(uuid) AS BIGINT) AS written
+FROM tracking_lines l
+LEFT JOIN (SELECT file_path, line_no, json_extract_string(line, '$.uuid') AS uuid FROM ({_OBJECTS})) o
+  USING (file_path, line_no)
+WHERE {_NON_BLANK}
+"""
+
+# Date-time text: yyyy-MM-dd, space or T, HH:mm:ss, up to six fraction digits, optional zone.
+_TS_PATTERN = r"^\s*(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2}(\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\s*$"
+
+
+def _timestamp(text: str) -> str:
+    """DuckDB expression parsing `text` by the rule above into an instant (UTC when no zone)."""
+    day = f"regexp_extract({text}, '{_TS_PATTERN}', 1)"
+    clock = f"regexp_extract({text}, '{_TS_PATTERN}', 2)"
+    zone = f"regexp_extract({text}, '{_TS_PATTERN}', 4)"
+    return (f"CASE WHEN {day} <> '' AND NOT starts_with({day}, '0000') THEN "
+            f"TRY_CAST({day} || ' ' || {clock} || CASE WHEN {zone} IN ('', 'Z') THEN '+00:00' ELSE {zone} END "
+            f"AS TIMESTAMPTZ) END")
+
+
+EVENT_DATES_SQL = f"""
+SELECT CAST(timezone('UTC', ts) AS DATE) AS event_date, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT {_timestamp("json_extract_string(line, '$.event_time')")} AS ts FROM ({_OBJECTS}))
+GROUP BY 1
+"""
+
+DIALER_CAMPAIGN_CUSTOMER_LATEST_SQL = """
+WITH lines AS (
+  SELECT file_path, line_no, line FROM (
+    SELECT file_path, line_no, CASE WHEN json_valid(line) THEN line END AS line FROM dialer_activity_lines
+    WHERE regexp_extract(file_path, 'exports/dialer/([^/]+)/', 1) = 'CampaignCustomer')
+  WHERE json_type(line) = 'OBJECT'),
+rows AS (
+  SELECT TRY_CAST(json_extract(line, '$.CampaignCustomerId') AS BIGINT) AS id,
+         TRY_CAST(json_extract(line, '$.CampaignId') AS BIGINT) AS campaign_id,
+         TRY_CAST(json_extract(line, '$.CustomerId') AS BIGINT) AS customer_id,
+         TRY_CAST(json_extract(line, '$.StatusId') AS BIGINT) AS status_id,
+         TRY_CAST(json_extract(line, '$.Priority') AS BIGINT) AS priority,
+         TRY_CAST(json_extract_string(line, '$.UpdatedAt') AS TIMESTAMP) AS updated_at, file_path, line_no
+  FROM lines)
+SELECT id AS campaign_customer_id, campaign_id, customer_id, status_id, priority, updated_at, versions FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY id) AS BIGINT) AS versions,
+         row_number() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST, file_path DESC, line_no DESC) AS rn
+  FROM rows WHERE id IS NOT NULL)
+WHERE rn = 1
+"""
+
+_EXPORT = r"^(.*/)?([^/_]+)_(\d{4}-\d{2}-\d{2})_(\d{2})#[^/]*$"
+
+HOURLY_FILE_ARRIVALS_SQL = f"""
+WITH f AS (
+  SELECT file_path, modified_at, regexp_extract(file_path, '{_EXPORT}', 2) AS app,
+         CAST(regexp_extract(file_path, '{_EXPORT}', 3) || ' ' || regexp_extract(file_path, '{_EXPORT}', 4)
+              || ':00:00+00:00' AS TIMESTAMPTZ) AS export_hour
+  FROM landing_files WHERE regexp_matches(file_path, '{_EXPORT}')),
+l AS (SELECT file_path, count(*) AS n FROM tracking_lines WHERE {_NON_BLANK} GROUP BY 1),
+h AS (SELECT app, export_hour, count(*) AS files, coalesce(sum(n), 0) AS lines, max(modified_at) AS last_arrival
+      FROM f LEFT JOIN l USING (file_path) GROUP BY 1, 2),
+s AS (SELECT app, unnest(generate_series(min(export_hour), max(export_hour), INTERVAL 1 HOUR)) AS export_hour
+      FROM f GROUP BY app)
+SELECT s.app, s.export_hour, CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(coalesce(lines, 0) AS BIGINT) AS lines,
+       last_arrival, epoch_us(last_arrival - (s.export_hour + INTERVAL 1 HOUR)) / 60e6 AS delay_minutes
+FROM s LEFT JOIN h ON s.app = h.app AND s.export_hour = h.export_hour
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -264,4 +334,8 @@ REFERENCE_SQL = {
     "paying_flag": PAYING_FLAG_SQL,
     "house_id_property": HOUSE_ID_SQL,
     "utm_attribution": UTM_ATTRIBUTION_SQL,
+    "expect_or_drop_uuid": EXPECT_OR_DROP_UUID_SQL,
+    "event_dates": EVENT_DATES_SQL,
+    "dialer_campaign_customer_latest": DIALER_CAMPAIGN_CUSTOMER_LATEST_SQL,
+    "hourly_file_arrivals": HOURLY_FILE_ARRIVALS_SQL,
 }
