@@ -310,6 +310,118 @@ SELECT s.app, s.export_hour, CAST(coalesce(files, 0) AS BIGINT) AS files, CAST(c
 FROM s LEFT JOIN h ON s.app = h.app AND s.export_hour = h.export_hour
 """
 
+_TIME_FIELDS = ["server_received_time", "event_time", "server_upload_time", "user_creation_time",
+                "client_event_time", "client_upload_time", "processed_time"]
+
+
+def _utm(param: str) -> str:
+    return (f"coalesce(nullif(regexp_extract(json_extract_string(line, '$.user_properties.entrance_uri'), "
+            f"'utm_{param}=([^&|$]+)', 1), ''), 'direct')")
+
+
+# The clean columns the reports use, one row per JSON-object line.
+_CLEAN = f"""
+SELECT json_extract_string(line, '$.app') AS id_app, json_extract_string(line, '$.uuid') AS uuid,
+       json_extract_string(line, '$.device_id') AS id_device, json_extract_string(line, '$.user_id') AS id_user,
+       json_extract_string(line, '$.session_id') AS id_session, json_extract_string(line, '$.event_type') AS event_type,
+       json_extract_string(line, '$.country') AS country, json_extract_string(line, '$.platform') AS platform,
+       json_extract_string(line, '$.event_properties.house_id') AS ep_house_id,
+       CASE WHEN lower(regexp_replace(json_extract_string(line, '$.paying'), '^\\s+|\\s+$', '', 'g'))
+                 IN ('t', 'true', 'y', 'yes', '1') THEN true
+            WHEN lower(regexp_replace(json_extract_string(line, '$.paying'), '^\\s+|\\s+$', '', 'g'))
+                 IN ('f', 'false', 'n', 'no', '0') THEN false END AS is_paying,
+       {_utm("source")} AS up_utm_source, {_utm("medium")} AS up_utm_medium, {_utm("campaign")} AS up_utm_campaign,
+       {_timestamp("json_extract_string(line, '$.event_time')")} AS ts_event,
+       {_timestamp("json_extract_string(line, '$.server_upload_time')")} AS ts_server_uploaded
+FROM ({_OBJECTS})
+"""
+_CLEAN_TABLE = f"SELECT * FROM ({_CLEAN}) WHERE uuid IS NOT NULL"
+_DAY = "CAST(timezone('UTC', ts_event) AS DATE)"
+
+EVENT_TIMESTAMPS_SQL = " UNION ALL ".join(
+    f"""SELECT '{f}' AS field_name, CAST(count(t) AS BIGINT) AS text_rows, CAST(count(ts) AS BIGINT) AS parsed_rows,
+           min(ts) AS min_ts, max(ts) AS max_ts
+    FROM (SELECT json_extract_string(line, '$.{f}') AS t,
+                 {_timestamp(f"json_extract_string(line, '$.{f}')")} AS ts FROM ({_OBJECTS}))"""
+    for f in _TIME_FIELDS)
+
+BAD_TIMESTAMP_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT id_app, '{f}' AS field_name, CAST(count(*) AS BIGINT) AS rows,
+           CAST(count(*) - count(t) AS BIGINT) AS null_text,
+           CAST(count(t) - count(ts) AS BIGINT) AS bad_text, (count(t) - count(ts)) / count(*) AS bad_share
+    FROM (SELECT json_extract_string(line, '$.app') AS id_app, json_extract_string(line, '$.{f}') AS t,
+                 {_timestamp(f"json_extract_string(line, '$.{f}')")} AS ts FROM ({_OBJECTS}))
+    GROUP BY id_app"""
+    for f in _TIME_FIELDS)
+
+AVG_DAILY_ROWS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS days, CAST(coalesce(sum(n), 0) AS BIGINT) AS rows_in_days,
+       avg(n) AS avg_rows_per_day
+FROM (SELECT {_DAY} AS d, count(*) AS n FROM ({_CLEAN_TABLE}) WHERE ts_event IS NOT NULL GROUP BY 1)
+"""
+
+DAILY_EVENTS_BY_SLICE_SQL = f"""
+SELECT {_DAY} AS event_date, id_app, event_type, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(DISTINCT uuid) AS BIGINT) AS distinct_events
+FROM ({_CLEAN}) GROUP BY 1, 2, 3
+"""
+
+LATE_EVENTS_REPORT_SQL = f"""
+SELECT id_app, CAST(timezone('UTC', ts_server_uploaded) AS DATE) AS upload_date, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE late_s > 3600) AS BIGINT) AS late_1h,
+       CAST(count(*) FILTER (WHERE late_s > 86400) AS BIGINT) AS late_1d, max(late_s) / 3600 AS max_lateness_hours
+FROM (SELECT *, epoch_us(ts_server_uploaded - ts_event) / 1e6 AS late_s FROM ({_CLEAN_TABLE})
+      WHERE ts_event IS NOT NULL AND ts_server_uploaded IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+UTM_CAMPAIGN_REPORT_SQL = f"""
+SELECT id_app, up_utm_source, up_utm_medium, up_utm_campaign, CAST(count(DISTINCT uuid) AS BIGINT) AS events,
+       CAST(count(DISTINCT id_device) AS BIGINT) AS devices
+FROM ({_CLEAN_TABLE}) GROUP BY 1, 2, 3, 4
+"""
+
+DEVICE_ACTIVITY_SQL = f"""
+SELECT id_device, CAST(count(DISTINCT uuid) AS BIGINT) AS events, min(ts_event) AS first_event,
+       max(ts_event) AS last_event, CAST(count(DISTINCT id_app) AS BIGINT) AS apps,
+       CAST(count(DISTINCT id_user) AS BIGINT) AS users,
+       count(DISTINCT uuid) / (SELECT count(DISTINCT uuid) FROM ({_CLEAN_TABLE})) AS event_share
+FROM ({_CLEAN_TABLE}) WHERE id_device IS NOT NULL GROUP BY 1
+"""
+
+SESSION_SUMMARY_SQL = f"""
+SELECT id_device, id_session, CAST(count(DISTINCT uuid) AS BIGINT) AS events, min(ts_event) AS started_at,
+       max(ts_event) AS ended_at, epoch_us(max(ts_event) - min(ts_event)) / 1e6 AS duration_seconds,
+       CAST(count(DISTINCT event_type) AS BIGINT) AS event_types
+FROM ({_CLEAN_TABLE}) WHERE id_device IS NOT NULL AND id_session IS NOT NULL AND id_session <> '-1'
+GROUP BY 1, 2
+"""
+
+PAYING_USERS_DAILY_SQL = f"""
+SELECT {_DAY} AS event_date, id_app, CAST(count(DISTINCT id_user) AS BIGINT) AS active_users,
+       CAST(count(DISTINCT id_user) FILTER (WHERE is_paying) AS BIGINT) AS paying_users
+FROM ({_CLEAN_TABLE}) WHERE id_user IS NOT NULL GROUP BY 1, 2
+"""
+
+HOUSE_VIEWS_DAILY_SQL = f"""
+SELECT {_DAY} AS event_date, ep_house_id, CAST(count(DISTINCT uuid) AS BIGINT) AS views,
+       CAST(count(DISTINCT id_device) AS BIGINT) AS viewers
+FROM ({_CLEAN_TABLE}) WHERE event_type = 'listing_page_viewed' AND ep_house_id IS NOT NULL GROUP BY 1, 2
+"""
+
+FIRST_TOUCH_ATTRIBUTION_SQL = f"""
+SELECT id_user, ts_event AS first_event_at, up_utm_source, up_utm_medium, up_utm_campaign FROM (
+  SELECT *, row_number() OVER (PARTITION BY id_user ORDER BY ts_event, uuid) AS rn
+  FROM ({_CLEAN_TABLE}) WHERE id_user IS NOT NULL AND ts_event IS NOT NULL)
+WHERE rn = 1
+"""
+
+EVENTS_BY_COUNTRY_PLATFORM_SQL = f"""
+SELECT {_DAY} AS event_date, country, platform, CAST(count(DISTINCT uuid) AS BIGINT) AS events,
+       CAST(count(DISTINCT id_device) AS BIGINT) AS devices
+FROM ({_CLEAN_TABLE}) GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -338,4 +450,16 @@ REFERENCE_SQL = {
     "event_dates": EVENT_DATES_SQL,
     "dialer_campaign_customer_latest": DIALER_CAMPAIGN_CUSTOMER_LATEST_SQL,
     "hourly_file_arrivals": HOURLY_FILE_ARRIVALS_SQL,
+    "event_timestamps": EVENT_TIMESTAMPS_SQL,
+    "bad_timestamp_report": BAD_TIMESTAMP_REPORT_SQL,
+    "avg_daily_rows": AVG_DAILY_ROWS_SQL,
+    "daily_events_by_slice": DAILY_EVENTS_BY_SLICE_SQL,
+    "late_events_report": LATE_EVENTS_REPORT_SQL,
+    "utm_campaign_report": UTM_CAMPAIGN_REPORT_SQL,
+    "device_activity": DEVICE_ACTIVITY_SQL,
+    "session_summary": SESSION_SUMMARY_SQL,
+    "paying_users_daily": PAYING_USERS_DAILY_SQL,
+    "house_views_daily": HOUSE_VIEWS_DAILY_SQL,
+    "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION_SQL,
+    "events_by_country_platform": EVENTS_BY_COUNTRY_PLATFORM_SQL,
 }
