@@ -422,6 +422,68 @@ SELECT {_DAY} AS event_date, country, platform, CAST(count(DISTINCT uuid) AS BIG
 FROM ({_CLEAN_TABLE}) GROUP BY 1, 2, 3
 """
 
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+WITH l AS (
+  SELECT t.file_path, t.line_no, f.modified_at AS arrived_at, o.line IS NOT NULL AS ok,
+         json_extract_string(o.line, '$.uuid') AS uuid
+  FROM tracking_lines t JOIN landing_files f USING (file_path)
+  LEFT JOIN ({_OBJECTS}) o ON o.file_path = t.file_path AND o.line_no = t.line_no
+  WHERE regexp_replace(t.line, '\\s', '', 'g') <> ''),
+firsts AS (SELECT uuid, arg_min(file_path, (arrived_at, file_path, line_no)) AS ff,
+                  arg_min(line_no, (arrived_at, file_path, line_no)) AS fl
+           FROM l WHERE ok AND uuid IS NOT NULL GROUP BY uuid),
+k AS (SELECT l.*, CASE WHEN NOT ok THEN 'bad' WHEN l.uuid IS NULL THEN 'null_uuid'
+                       WHEN ff <> file_path THEN 'seen_before' WHEN fl <> line_no THEN 'repeat'
+                       ELSE 'new' END AS kind
+      FROM l LEFT JOIN firsts USING (uuid))
+SELECT file_path, max(arrived_at) AS arrived_at, CAST(count(*) AS BIGINT) AS lines,
+       CAST(count(*) FILTER (WHERE kind = 'bad') AS BIGINT) AS bad_lines,
+       CAST(count(*) FILTER (WHERE kind = 'null_uuid') AS BIGINT) AS null_uuid_lines,
+       CAST(count(*) FILTER (WHERE kind = 'seen_before') AS BIGINT) AS seen_before,
+       CAST(count(*) FILTER (WHERE kind = 'repeat') AS BIGINT) AS repeats_in_file,
+       CAST(count(*) FILTER (WHERE kind = 'new') AS BIGINT) AS new_events
+FROM k GROUP BY file_path
+"""
+
+SCHEMA_DRIFT_REPORT_SQL = f"""
+WITH keys AS (
+  SELECT DISTINCT o.file_path, o.line_no, f.modified_at, unnest(json_keys(o.line)) AS field_name
+  FROM ({_OBJECTS}) o JOIN landing_files f USING (file_path))
+SELECT field_name, arg_min(file_path, (modified_at, file_path)) AS first_file, min(modified_at) AS first_seen_at,
+       CAST(count(DISTINCT file_path) AS BIGINT) AS files_with_field, CAST(count(*) AS BIGINT) AS lines_with_field,
+       count(*) / (SELECT count(*) FROM ({_OBJECTS})) AS line_share
+FROM keys GROUP BY field_name
+"""
+
+EXPECT_WARN_RULES_SQL = f"""
+WITH c AS (SELECT uuid, ts_event, TRY_CAST(json_extract_string(line, '$.session_id') AS BIGINT) AS session
+           FROM (SELECT line, json_extract_string(line, '$.uuid') AS uuid,
+                        {_timestamp("json_extract_string(line, '$.event_time')")} AS ts_event FROM ({_OBJECTS})))
+SELECT 'valid_uuid' AS rule, CAST(count(uuid) AS BIGINT) AS passed, CAST(count(*) - count(uuid) AS BIGINT) AS failed,
+       CAST(count(*) AS BIGINT) AS written FROM c
+UNION ALL
+SELECT 'valid_event_time', CAST(count(ts_event) AS BIGINT), CAST(count(*) - count(ts_event) AS BIGINT),
+       CAST(count(*) AS BIGINT) FROM c
+UNION ALL
+SELECT 'valid_session', CAST(count(*) FILTER (WHERE session > 0) AS BIGINT),
+       CAST(count(*) - count(*) FILTER (WHERE session > 0) AS BIGINT), CAST(count(*) AS BIGINT) FROM c
+"""
+
+SESSION_FUNNEL_SQL = f"""
+WITH s AS (
+  SELECT id_app, id_device, id_session, min(ts_event) AS start,
+         min(ts_event) FILTER (WHERE event_type = 'home_page_viewed') AS s0,
+         min(ts_event) FILTER (WHERE event_type = 'listing_page_viewed') AS s1,
+         min(ts_event) FILTER (WHERE event_type = 'visit_scheduled') AS s2
+  FROM ({_CLEAN_TABLE}) WHERE id_device IS NOT NULL AND id_session IS NOT NULL AND id_session <> '-1'
+  GROUP BY 1, 2, 3)
+SELECT id_app, CAST(timezone('UTC', start) AS DATE) AS session_date, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE s0 IS NOT NULL) AS BIGINT) AS step1_home_page_viewed,
+       CAST(count(*) FILTER (WHERE s0 IS NOT NULL AND s1 >= s0) AS BIGINT) AS step2_listing_page_viewed,
+       CAST(count(*) FILTER (WHERE s0 IS NOT NULL AND s1 >= s0 AND s2 >= s1) AS BIGINT) AS step3_visit_scheduled
+FROM s GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -462,4 +524,8 @@ REFERENCE_SQL = {
     "house_views_daily": HOUSE_VIEWS_DAILY_SQL,
     "first_touch_attribution": FIRST_TOUCH_ATTRIBUTION_SQL,
     "events_by_country_platform": EVENTS_BY_COUNTRY_PLATFORM_SQL,
+    "duplicate_events_report": DUPLICATE_EVENTS_REPORT_SQL,
+    "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
+    "expect_warn_rules": EXPECT_WARN_RULES_SQL,
+    "session_funnel": SESSION_FUNNEL_SQL,
 }
