@@ -484,6 +484,34 @@ SELECT id_app, CAST(timezone('UTC', start) AS DATE) AS session_date, CAST(count(
 FROM s GROUP BY 1, 2
 """
 
+def _dialer_rows(folder: str) -> str:
+    """JSON-object lines of one call-centre export folder."""
+    return f"""
+    SELECT file_path, line_no, line FROM (
+      SELECT file_path, line_no, CASE WHEN json_valid(line) THEN line END AS line
+      FROM (SELECT * FROM dialer_activity_lines UNION ALL SELECT * FROM dialer_reference_lines)
+      WHERE regexp_extract(file_path, 'exports/dialer/([^/]+)/', 1) = '{folder}')
+    WHERE json_type(line) = 'OBJECT'"""
+
+
+DIALER_ATTEMPTS_BY_CAMPAIGN_DAY_SQL = f"""
+WITH a AS (
+  SELECT TRY_CAST(json_extract(line, '$.AttemptId') AS BIGINT) AS attempt_id,
+         any_value(TRY_CAST(json_extract(line, '$.CampaignId') AS BIGINT)) AS campaign_id,
+         any_value(json_extract_string(line, '$.CallStart')) AS call_start,
+         any_value(json_extract_string(line, '$.IsAnswered')) AS answered,
+         any_value(TRY_CAST(replace(json_extract_string(line, '$.TalkSeconds'), ',', '.') AS DOUBLE)) AS talk
+  FROM ({_dialer_rows("AttemptsRawData")}) GROUP BY 1 HAVING attempt_id IS NOT NULL),
+c AS (SELECT TRY_CAST(json_extract(line, '$.CampaignId') AS BIGINT) AS campaign_id,
+             any_value(json_extract_string(line, '$.Name')) AS campaign_name
+      FROM ({_dialer_rows("Campaign")}) GROUP BY 1)
+SELECT CAST(timezone('UTC', {_timestamp("call_start")}) AS DATE) AS call_date, a.campaign_id, c.campaign_name,
+       CAST(count(*) AS BIGINT) AS attempts, CAST(count(*) FILTER (WHERE lower(answered) = 'true') AS BIGINT) AS answered,
+       sum(talk) AS talk_seconds, count(*) FILTER (WHERE lower(answered) = 'true') / count(*) AS answer_rate
+FROM a LEFT JOIN c ON a.campaign_id = c.campaign_id
+GROUP BY 1, 2, 3
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -528,4 +556,5 @@ REFERENCE_SQL = {
     "schema_drift_report": SCHEMA_DRIFT_REPORT_SQL,
     "expect_warn_rules": EXPECT_WARN_RULES_SQL,
     "session_funnel": SESSION_FUNNEL_SQL,
+    "dialer_attempts_by_campaign_day": DIALER_ATTEMPTS_BY_CAMPAIGN_DAY_SQL,
 }
