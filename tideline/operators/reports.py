@@ -8,7 +8,7 @@ load one task. Inputs are DataFrames of raw rows (text fields) or clean rows.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tideline.functions.clean import (
