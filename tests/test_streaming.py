@@ -125,3 +125,24 @@ def test_stream_merge_replay(spark):
     assert not merge.merge_batch(batch, 0)
     merge.merge_batch(spark.createDataFrame([("a", 9), ("b", 4), (None, 5)], schema), 1)
     assert sorted((r.uuid or "", r.v) for r in merge.table().collect()) == [("", 3), ("", 5), ("a", 1), ("a", 2), ("b", 4)]
+
+
+def test_dedup_stream_keeps_first_row_per_key_across_runs(spark):
+    from tideline.streaming.dedup import dedup_stream
+    from tideline.streaming.ingest import raw_rows
+    base = _local(run_folder(spark, "t-dedup"))
+    landing = os.path.join(base, "landing")
+    _write(landing, "d/1.json", [_event("u1", city="first"), _event(None, city="n1"), _event("u1", city="first")], 1000)
+    _write(landing, "d/2.json", [_event("u1", city="second"), _event("u2"), _event(None, city="n2")], 2000)
+
+    def run():
+        text = (spark.readStream.format("text").option("recursiveFileLookup", "true")
+                .option("maxFilesPerTrigger", 1).load(landing))
+        rows = raw_rows(text, ["uuid", "app", "event_type", "city"], guard=False)
+        return dedup_stream(spark, rows, ["uuid"], f"{base}/table", f"{base}/ckpt")
+
+    first = {r.uuid: r.city for r in run().collect()}
+    assert first == {"u1": "first", None: "n1", "u2": None}
+    _write(landing, "d/3.json", [_event("u2", city="late"), _event("u3")], 3000)
+    again = run().collect()
+    assert sorted(r.uuid or "" for r in again) == ["", "u1", "u2", "u3"]
