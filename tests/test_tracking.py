@@ -365,3 +365,24 @@ def test_hourly_file_arrivals(spark, case):
             expected.append((app, h, files_n, lines_n, last, delay))
             h += dt.timedelta(hours=1)
     assert_same_rows(tracking.hourly_file_arrivals(spark, folder).collect(), expected)
+
+
+def test_campaign_conversion(spark, case):
+    folder, _, objs = case
+    rows = _clean_table(objs)
+    first, goal = {}, {}
+    for r in rows:
+        if r["id_user"] is None or r["ts_event"] is None:
+            continue
+        key = (r["ts_event"], r["uuid"])
+        if r["id_user"] not in first or key < first[r["id_user"]][0]:
+            first[r["id_user"]] = (key, r)
+        if r["event_type"] == "visit_scheduled":
+            goal[r["id_user"]] = min(goal.get(r["id_user"], r["ts_event"]), r["ts_event"])
+    out = defaultdict(lambda: [0, 0])
+    for user, ((ts, _), r) in first.items():
+        g = out[(r["up_utm_source"], r["up_utm_medium"])]
+        g[0] += 1
+        g[1] += user in goal and goal[user] <= ts + dt.timedelta(days=7)
+    assert_same_rows(tracking.campaign_conversion(spark, folder).collect(),
+                     [(s, m, u, c, c / u) for (s, m), (u, c) in out.items()])

@@ -347,3 +347,23 @@ def session_funnel(clean_rows: DataFrame, steps=("home_page_viewed", "listing_pa
     return per.groupBy("id_app", utc_date(F.col("start")).alias("session_date")).agg(
         F.count(F.lit(1)).alias("sessions"),
         *[F.count_if(r).alias(f"step{i + 1}_{steps[i]}") for i, r in enumerate(reached)])
+
+
+def campaign_conversion(clean_rows: DataFrame, goal: str = "visit_scheduled", days: int = 7) -> DataFrame:
+    """Per first-touch campaign source and medium: users, users reaching `goal` within
+    `days` days of their first event, and that share.
+
+    One grouped aggregation per user finds the first event (earliest time, then smallest
+    uuid) and the first goal event; both combine on the map side, so a heavy user costs
+    no more than a light one.
+    """
+    rows = clean_rows.where(F.col("id_user").isNotNull() & F.col("ts_event").isNotNull())
+    per_user = rows.groupBy("id_user").agg(
+        F.min(F.struct("ts_event", "uuid", "up_utm_source", "up_utm_medium")).alias("f"),
+        F.min(F.when(F.col("event_type") == F.lit(goal), F.col("ts_event"))).alias("goal_at"))
+    reached = F.col("goal_at").isNotNull() & (
+        F.col("goal_at") <= F.col("f.ts_event") + F.make_interval(days=F.lit(days)))
+    out = per_user.groupBy(F.col("f.up_utm_source").alias("up_utm_source"),
+                           F.col("f.up_utm_medium").alias("up_utm_medium")).agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(reached).alias("converted"))
+    return out.withColumn("conversion_rate", F.col("converted") / F.col("users"))

@@ -512,6 +512,17 @@ FROM a LEFT JOIN c ON a.campaign_id = c.campaign_id
 GROUP BY 1, 2, 3
 """
 
+CAMPAIGN_CONVERSION_SQL = f"""
+WITH u AS (
+  SELECT id_user, arg_min(up_utm_source, (ts_event, uuid)) AS s, arg_min(up_utm_medium, (ts_event, uuid)) AS m,
+         min(ts_event) AS first_at, min(ts_event) FILTER (WHERE event_type = 'visit_scheduled') AS goal_at
+  FROM ({_CLEAN_TABLE}) WHERE id_user IS NOT NULL AND ts_event IS NOT NULL GROUP BY id_user)
+SELECT s AS up_utm_source, m AS up_utm_medium, CAST(count(*) AS BIGINT) AS users,
+       CAST(count(*) FILTER (WHERE goal_at <= first_at + INTERVAL 7 DAY) AS BIGINT) AS converted,
+       count(*) FILTER (WHERE goal_at <= first_at + INTERVAL 7 DAY) / count(*) AS conversion_rate
+FROM u GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -557,4 +568,5 @@ REFERENCE_SQL = {
     "expect_warn_rules": EXPECT_WARN_RULES_SQL,
     "session_funnel": SESSION_FUNNEL_SQL,
     "dialer_attempts_by_campaign_day": DIALER_ATTEMPTS_BY_CAMPAIGN_DAY_SQL,
+    "campaign_conversion": CAMPAIGN_CONVERSION_SQL,
 }

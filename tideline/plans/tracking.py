@@ -243,3 +243,9 @@ def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device sessions going from a home-page view to a listing view to a scheduled visit."""
     cols = ["id_app", "id_device", "id_session", "event_type", "ts_event", "uuid"]
     return reports.session_funnel(clean_table(_lines(spark, data_dir), cols))
+
+
+def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per first-touch campaign source and medium: users and those scheduling a visit within 7 days."""
+    cols = ["id_user", "ts_event", "uuid", "event_type", "up_utm_source", "up_utm_medium"]
+    return reports.campaign_conversion(clean_table(_lines(spark, data_dir), cols))
