@@ -130,3 +130,37 @@ def agent_occupancy(lines: DataFrame) -> DataFrame:
     day = Window.partitionBy("state_date", "agent_id")
     return named.select("state_date", "agent_id", F.col("StatusId").alias("status_id"), "status", "states",
                         "seconds", (F.col("seconds") / F.sum("seconds").over(day)).alias("day_share"))
+
+
+LOGIN_SCHEMA = "LoginId bigint, AgentId bigint, LoginTime string, LogoutTime string"
+
+
+def agent_logged_time(lines: DataFrame) -> DataFrame:
+    """Per agent and day of login: logins, logged-in seconds, seconds in agent states and
+    the difference (time logged in but in no recorded state).
+
+    Logins and states sent more than once count once (by LoginId / AgentStateId); a login
+    without a logout adds no seconds. Both sides are aggregated to one row per agent-day
+    before a full outer join on (day, agent).
+    """
+    from tideline.functions.clean import seconds_between
+    logins = (_folder_rows(lines, "LoginRawData", LOGIN_SCHEMA).where(F.col("LoginId").isNotNull())
+              .groupBy("LoginId").agg(F.first(F.struct("AgentId", "LoginTime", "LogoutTime")).alias("l"))
+              .select("l.*"))
+    start, end = parse_timestamp(F.col("LoginTime")), parse_timestamp(F.col("LogoutTime"))
+    logged = (logins.groupBy(utc_date(start).alias("day"), F.col("AgentId").alias("agent"))
+              .agg(F.count(F.lit(1)).alias("logins"), F.sum(seconds_between(start, end)).alias("logged_seconds")))
+    states = (_folder_rows(lines, "AgentStateRawData", AGENT_STATE_SCHEMA).where(F.col("AgentStateId").isNotNull())
+              .groupBy("AgentStateId").agg(F.first(F.struct("AgentId", "StateStart", "DurationSeconds")).alias("s"))
+              .select("s.*"))
+    in_states = (states.groupBy(utc_date(parse_timestamp(F.col("StateStart"))).alias("_day"),
+                                F.col("AgentId").alias("_agent"))
+                 .agg(F.sum(_number(F.col("DurationSeconds"))).alias("state_seconds")))
+    joined = logged.join(in_states, (logged["day"].eqNullSafe(in_states["_day"]))
+                         & (logged["agent"].eqNullSafe(in_states["_agent"])), "full")
+    logged_s = F.coalesce("logged_seconds", F.lit(0.0))
+    state_s = F.coalesce("state_seconds", F.lit(0.0))
+    return joined.select(F.coalesce("day", "_day").alias("login_date"), F.coalesce("agent", "_agent").alias("agent_id"),
+                         F.coalesce("logins", F.lit(0)).cast("bigint").alias("logins"),
+                         logged_s.alias("logged_seconds"), state_s.alias("state_seconds"),
+                         (logged_s - state_s).alias("unaccounted_seconds"))
