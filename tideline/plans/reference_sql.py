@@ -523,6 +523,82 @@ SELECT s AS up_utm_source, m AS up_utm_medium, CAST(count(*) AS BIGINT) AS users
 FROM u GROUP BY 1, 2
 """
 
+def _num(expr: str) -> str:
+    return f"TRY_CAST(replace({expr}, ',', '.') AS DOUBLE)"
+
+
+_STATES = f"""
+SELECT TRY_CAST(json_extract(line, '$.AgentStateId') AS BIGINT) AS state_id,
+       any_value(TRY_CAST(json_extract(line, '$.AgentId') AS BIGINT)) AS agent_id,
+       any_value(TRY_CAST(json_extract(line, '$.StatusId') AS BIGINT)) AS status_id,
+       any_value(json_extract_string(line, '$.StateStart')) AS state_start,
+       any_value({_num("json_extract_string(line, '$.DurationSeconds')")}) AS seconds
+FROM ({_dialer_rows("AgentStateRawData")}) GROUP BY 1 HAVING state_id IS NOT NULL
+"""
+
+DIALER_AGENT_OCCUPANCY_SQL = f"""
+WITH per AS (
+  SELECT CAST(timezone('UTC', {_timestamp("state_start")}) AS DATE) AS state_date, agent_id, status_id,
+         CAST(count(*) AS BIGINT) AS states, sum(seconds) AS seconds
+  FROM ({_STATES}) GROUP BY 1, 2, 3),
+names AS (
+  SELECT TRY_CAST(json_extract(line, '$.Id') AS BIGINT) AS id,
+         arg_max(json_extract_string(line, '$.Description'), (file_path, line_no)) AS status
+  FROM ({_dialer_rows("Info_AgentStatus")}) GROUP BY 1)
+SELECT state_date, agent_id, status_id, status, states, seconds,
+       seconds / sum(seconds) OVER (PARTITION BY state_date, agent_id) AS day_share
+FROM per LEFT JOIN names ON per.status_id = names.id
+"""
+
+DIALER_AGENT_LOGGED_TIME_SQL = f"""
+WITH logins AS (
+  SELECT TRY_CAST(json_extract(line, '$.LoginId') AS BIGINT) AS login_id,
+         any_value(TRY_CAST(json_extract(line, '$.AgentId') AS BIGINT)) AS agent_id,
+         any_value(json_extract_string(line, '$.LoginTime')) AS login_time,
+         any_value(json_extract_string(line, '$.LogoutTime')) AS logout_time
+  FROM ({_dialer_rows("LoginRawData")}) GROUP BY 1 HAVING login_id IS NOT NULL),
+logged AS (
+  SELECT CAST(timezone('UTC', {_timestamp("login_time")}) AS DATE) AS day, agent_id, count(*) AS logins,
+         sum(epoch_us({_timestamp("logout_time")} - {_timestamp("login_time")}) / 1e6) AS logged_seconds
+  FROM logins GROUP BY 1, 2),
+states AS (
+  SELECT CAST(timezone('UTC', {_timestamp("state_start")}) AS DATE) AS day, agent_id, sum(seconds) AS state_seconds
+  FROM ({_STATES}) GROUP BY 1, 2)
+SELECT coalesce(l.day, s.day) AS login_date, coalesce(l.agent_id, s.agent_id) AS agent_id,
+       CAST(coalesce(logins, 0) AS BIGINT) AS logins, coalesce(logged_seconds, 0.0) AS logged_seconds,
+       coalesce(state_seconds, 0.0) AS state_seconds,
+       coalesce(logged_seconds, 0.0) - coalesce(state_seconds, 0.0) AS unaccounted_seconds
+FROM logged l FULL JOIN states s ON l.day IS NOT DISTINCT FROM s.day AND l.agent_id IS NOT DISTINCT FROM s.agent_id
+"""
+
+DIALER_BILLING_VS_TALK_SQL = f"""
+WITH a AS (
+  SELECT TRY_CAST(json_extract(line, '$.AttemptId') AS BIGINT) AS attempt_id,
+         any_value(TRY_CAST(json_extract(line, '$.CampaignId') AS BIGINT)) AS campaign_id,
+         any_value(json_extract_string(line, '$.CallStart')) AS call_start,
+         any_value({_num("json_extract_string(line, '$.TalkSeconds')")}) AS talk
+  FROM ({_dialer_rows("AttemptsRawData")}) GROUP BY 1 HAVING attempt_id IS NOT NULL),
+one_bill AS (
+  SELECT TRY_CAST(json_extract(line, '$.CallId') AS BIGINT) AS call_id,
+         any_value(TRY_CAST(json_extract(line, '$.AttemptId') AS BIGINT)) AS attempt_id,
+         any_value({_num("json_extract_string(line, '$.BilledSeconds')")}) AS billed,
+         any_value({_num("json_extract_string(line, '$.Cost')")}) AS cost,
+         any_value(TRY_CAST(json_extract_string(line, '$.CallDate') AS DATE)) AS bill_date
+  FROM ({_dialer_rows("PbxBillingData")}) GROUP BY 1 HAVING call_id IS NOT NULL),
+b AS (SELECT attempt_id, sum(billed) AS billed, sum(cost) AS cost, min(bill_date) AS bill_date
+      FROM one_bill WHERE attempt_id IS NOT NULL GROUP BY 1),
+j AS (
+  SELECT coalesce(CAST(timezone('UTC', {_timestamp("a.call_start")}) AS DATE), b.bill_date) AS call_date,
+         a.campaign_id, a.attempt_id IS NOT NULL AS has_attempt, b.attempt_id IS NOT NULL AS has_bill,
+         talk, billed, cost
+  FROM a FULL JOIN b ON a.attempt_id = b.attempt_id)
+SELECT call_date, campaign_id, CAST(count(*) FILTER (WHERE has_attempt) AS BIGINT) AS attempts,
+       CAST(count(*) FILTER (WHERE has_attempt AND has_bill) AS BIGINT) AS billed_attempts,
+       sum(talk) AS talk_seconds, sum(billed) AS billed_seconds, sum(cost) AS cost,
+       CAST(count(*) FILTER (WHERE NOT has_attempt) AS BIGINT) AS bills_without_attempt
+FROM j GROUP BY 1, 2
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -569,4 +645,7 @@ REFERENCE_SQL = {
     "session_funnel": SESSION_FUNNEL_SQL,
     "dialer_attempts_by_campaign_day": DIALER_ATTEMPTS_BY_CAMPAIGN_DAY_SQL,
     "campaign_conversion": CAMPAIGN_CONVERSION_SQL,
+    "dialer_agent_occupancy": DIALER_AGENT_OCCUPANCY_SQL,
+    "dialer_agent_logged_time": DIALER_AGENT_LOGGED_TIME_SQL,
+    "dialer_billing_vs_talk": DIALER_BILLING_VS_TALK_SQL,
 }
