@@ -599,6 +599,10 @@ SELECT call_date, campaign_id, CAST(count(*) FILTER (WHERE has_attempt) AS BIGIN
 FROM j GROUP BY 1, 2
 """
 
+LOG_SNAPSHOT_TABLE_SQL = """
+SELECT * FROM pipeline_log
+"""
+
 REFERENCE_SQL = {
     "row_count": ROW_COUNT_SQL,
     "distinct_events_by_app": DISTINCT_EVENTS_BY_APP_SQL,
@@ -648,4 +652,5 @@ REFERENCE_SQL = {
     "dialer_agent_occupancy": DIALER_AGENT_OCCUPANCY_SQL,
     "dialer_agent_logged_time": DIALER_AGENT_LOGGED_TIME_SQL,
     "dialer_billing_vs_talk": DIALER_BILLING_VS_TALK_SQL,
+    "log_snapshot_table": LOG_SNAPSHOT_TABLE_SQL,
 }
