@@ -386,3 +386,17 @@ def test_campaign_conversion(spark, case):
         g[1] += user in goal and goal[user] <= ts + dt.timedelta(days=7)
     assert_same_rows(tracking.campaign_conversion(spark, folder).collect(),
                      [(s, m, u, c, c / u) for (s, m), (u, c) in out.items()])
+
+
+def test_approx_daily_devices_within_bound(spark, case):
+    folder, _, objs = case
+    exact = defaultdict(set)
+    for r in _clean_table(objs):
+        day = _day(r["ts_event"])
+        exact.setdefault(day, set())
+        if r["id_device"] is not None:
+            exact[day].add(r["id_device"])
+    got = {r.event_date: r.approx_devices for r in tracking.approx_daily_distinct_devices(spark, folder).collect()}
+    assert set(got) == set(exact)
+    for day, devices in exact.items():
+        assert abs(got[day] - len(devices)) <= 0.05 * len(devices)
