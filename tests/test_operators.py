@@ -92,3 +92,19 @@ def test_interrupted_commit_is_never_read(spark):
     assert append_commit(spark, rows, target, "c1")
     assert not append_commit(spark, rows, target, "c1")
     assert sorted((r.uuid, r.v) for r in read_commits(spark, target, schema).collect()) == [("a", 1), ("b", 2)]
+
+
+def test_compaction_splits_a_hot_partition(spark):
+    base = run_folder(spark, "test-compact-hot")
+    hot = spark.range(0, 20000).select(F.lit("hot").alias("p"), F.col("id"), F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    cold = spark.range(0, 50).select(F.lit("cold").alias("p"), F.col("id"), F.lit("x").alias("pad"))
+    hot.unionByName(cold).repartition(30).write.partitionBy("p").parquet(f"{base}/src")
+    src = spark.read.parquet(f"{base}/src")
+    before = {r.p: r for r in file_stats(src, ["p"]).collect()}
+    target = 200 * 1024
+    compact(src, ["p"], f"{base}/dst", target_file_bytes=target)
+    dst = spark.read.parquet(f"{base}/dst")
+    after = {r.p: r for r in file_stats(dst, ["p"]).collect()}
+    assert after["cold"].files == 1 and after["cold"].rows == 50
+    assert 1 < after["hot"].files <= 1 + before["hot"].bytes // target
+    assert after["hot"].rows == 20000 and dst.count() == src.count()

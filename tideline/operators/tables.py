@@ -124,8 +124,11 @@ def compact(df: DataFrame, partition_cols: list[str], destination: str,
         raise ValueError("compact needs the table's partition columns")
     keyed = rows.join(stats, partition_cols, "left")
     bucket = F.pmod(F.xxhash64("_file", "_row"), F.col("_buckets"))
+    # An explicit task count (the total number of buckets, one small aggregate) keeps
+    # adaptive execution from merging the buckets of a hot partition back into one task.
+    tasks = int(stats.agg(F.sum("_buckets")).first()[0] or 1)
     out = (keyed.withColumn("_bucket", bucket)
-           .repartition(*[F.col(c) for c in partition_cols], F.col("_bucket"))
+           .repartition(tasks, *[F.col(c) for c in partition_cols], F.col("_bucket"))
            .drop("_file", "_row", "_buckets", "_bucket"))
     out.write.mode("errorifexists").partitionBy(*partition_cols).parquet(destination)
 
