@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import mixing, packing, sharding
+from tideline.llm import mixing, packing, sharding, simhash
 from tideline.sources.tables import load
 
 
@@ -40,3 +40,10 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of each piece of a document in training sequences of 4096 tokens."""
     parts = packing.token_pieces(load(spark, data_dir, "documents"), "doc_id", "text", tokenizer_file())
     return packing.pack(parts).withColumnRenamed("key", "doc_id")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
+    prints = simhash.fingerprints(load(spark, data_dir, "documents"), "text", [F.col("doc_id")])
+    found = simhash.near_duplicates(prints, "doc_id")
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
