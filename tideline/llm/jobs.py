@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import mixing, packing, sharding, simhash
+from tideline.llm import mixing, packing, passages, sharding, simhash
 from tideline.sources.tables import load
 
 
@@ -47,3 +47,11 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     prints = simhash.fingerprints(load(spark, data_dir, "documents"), "text", [F.col("doc_id")])
     found = simhash.near_duplicates(prints, "doc_id")
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words removed from each document because a passage of 35 words occurs elsewhere too."""
+    documents = load(spark, data_dir, "documents").select("doc_id", "text")
+    found = passages.remove_repeats(documents, "text", [F.col("doc_id")])
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
