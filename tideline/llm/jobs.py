@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import mixing, packing, passages, sharding, simhash
+from tideline.llm import language, mixing, packing, passages, sharding, simhash
 from tideline.sources.tables import load
 
 
@@ -55,3 +55,11 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = passages.remove_repeats(documents, "text", [F.col("doc_id")])
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document by profiles learned from two thirds of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = load(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
+    known = language.profiles(documents.where(~F.col("held_out")), "text", "lang")
+    return language.identify(documents, "text", [F.col("doc_id"), F.col("held_out")], known)
