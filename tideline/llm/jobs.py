@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import language, mixing, packing, passages, sharding, simhash
+from tideline.llm import language, mixing, packing, passages, sharding, simhash, toxicity
 from tideline.sources.tables import load
 
 
@@ -63,3 +63,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = load(spark, data_dir, "documents").withColumn("held_out", F.coalesce(held_out, F.lit(False)))
     known = language.profiles(documents.where(~F.col("held_out")), "text", "lang")
     return language.identify(documents, "text", [F.col("doc_id"), F.col("held_out")], known)
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document by a classifier that learns from four fifths of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    documents, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
+    model = toxicity.train(toxicity.sample(documents, "text", labels.where(~held_out), "doc_id", "toxic", "lang"))
+    keys = [F.col("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out")]
+    return toxicity.scored(documents, "text", keys, model).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))

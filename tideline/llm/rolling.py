@@ -52,14 +52,16 @@ class Words:
     """The words of a column of texts, one after another.
 
     `starts` and `ends` are byte positions in `data`; document i has the words from
-    `first[i]` up to `first[i + 1]`. Null texts have none.
+    `first[i]` up to `first[i + 1]`. Null texts have none. `table` replaces each byte by
+    another one first.
     """
 
-    def __init__(self, texts: pa.Array):
+    def __init__(self, texts: pa.Array, table: np.ndarray | None = None):
         texts = texts.cast(pa.large_binary()).fill_null(b"")
         offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
         whole = texts.buffers()[2]
         data = np.frombuffer(whole, np.uint8)[offsets[0]:offsets[-1]] if whole else np.empty(0, np.uint8)
+        data = data if table is None else table[data]
         self.data, self.offsets = data, offsets - offsets[0]
         word = ~SPACE[data]
         heads = np.zeros(len(data) + 1, bool)
