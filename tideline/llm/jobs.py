@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import language, mixing, packing, passages, sharding, simhash, toxicity
+from tideline.llm import language, mixing, neighbours, packing, passages, sharding, simhash, toxicity, warc
 from tideline.sources.tables import load
+from tideline.workspace import run_folder
 
 
 def tokenizer_file() -> str:
@@ -73,3 +74,22 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = [F.col("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out")]
     return toxicity.scored(documents, "text", keys, model).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    found = neighbours.nearest(load(spark, data_dir, "embeddings"), "vec_id", "embedding", F.col("vec_id") % 20 == 0)
+    return found.select(F.col("query").alias("query_id"), "rank", "vec_id", "score")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all pages to WARC archives in the workspace and lists the records found there."""
+    warc.register(spark)
+    folder = run_folder(spark, "archived_pages")
+    warc.page_records(load(spark, data_dir, "pages"), "page_id", "url", "html").write.format("warc").mode(
+        "append").save(folder)
+    records = spark.read.format("warc").option("payload", "false").load(folder)
+    return records.select(
+        warc.page_key(F.col("record_id")).alias("page_id"), "payload_bytes",
+        F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type",
+        warc.page_key(F.col("refers_to")).alias("refers_to"), "target_uri")
