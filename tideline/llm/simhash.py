@@ -15,7 +15,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -157,7 +157,7 @@ def links(distinct: DataFrame, radius: int = RADIUS, tile: int = TILE) -> DataFr
 def near_duplicates(prints: DataFrame, key: str, radius: int = RADIUS) -> DataFrame:
     """`prints` with `component_id`: the smallest key among all rows reachable over links.
 
-    Equal fingerprints are linked, those of texts without words included. Rows with a null
+    `root` tells the groups apart where no row of a group has a key. Equal fingerprints are linked, those of texts without words included. Rows with a null
     key belong to groups but never name one that has another key. The rows are written to
     the shared checkpoint folder first, so that no text is hashed twice.
     """
@@ -168,4 +168,19 @@ def near_duplicates(prints: DataFrame, key: str, radius: int = RADIUS) -> DataFr
     named = (firsts.join(roots, F.col("fingerprint") == F.col("node"), "left")
              .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")))
     ids = named.groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(named.join(ids, "root").select("fingerprint", "component_id"), "fingerprint")
+    return prints.join(named.join(ids, "root"), "fingerprint").drop("first")
+
+
+def keep_one(df: DataFrame, text: str, key: str, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
+    """`df` with one row left of each group of near-duplicates: the one with the smallest key.
+
+    Rows without a key stay only where their group has no other. Of rows that are equal in
+    key and text, any one stays.
+    """
+    tag = F.xxhash64(f"`{key}`", f"`{text}`")
+    found = near_duplicates(fingerprints(df, text, [F.col(f"`{key}`").alias("key"), tag.alias("tag")], shingle),
+                            "key", radius)
+    kept = found.groupBy("root").agg(F.min(F.struct(F.isnull("key").alias("none"), "key", "tag")).alias("least"))
+    rows = df.select(tag.alias("tag"), F.struct("*").alias("row")).join(kept.select("least.tag"), "tag", "left_semi")
+    same = Window.partitionBy("tag").orderBy(F.lit(0))
+    return rows.withColumn("copy", F.row_number().over(same)).where("copy = 1").select("row.*")
