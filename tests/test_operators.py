@@ -1,14 +1,15 @@
-"""Quality rules, insert-only merge, replay-safe commits, global numbering, compaction."""
+"""Quality rules, insert-only merge, replay-safe commits, publishing, compaction."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
+from tideline.functions.clean import utc_date
 from tideline.operators import quality
-from tideline.operators.ranking import global_row_number
+from tideline.operators.runlog import load_history
 from tideline.operators.tables import (
-    append_commit, compact, file_stats, insert_only_rows, merge_insert_only, read_commits,
+    append_commit, compact, file_stats, insert_only_rows, merge_insert_only, publish_table, read_commits,
 )
 from tideline.workspace import run_folder
 
@@ -62,11 +63,34 @@ def test_merge_twice_adds_only_null_keys_and_replay_is_a_no_op(spark):
     assert sorted((r.uuid or "", r.v) for r in rows) == [("", 1), ("", 1), ("a", 0), ("b", 3)]
 
 
-def test_global_row_number_matches_sorting(spark):
-    df = spark.range(0, 5000).select(((F.col("id") * 7919) % 5003).alias("k"), F.col("id"))
-    got = global_row_number(df.repartition(7), [F.col("k"), F.col("id")], "n").collect()
-    expected = sorted((r.k, r.id) for r in df.collect())
-    assert sorted((r.n, r.k, r.id) for r in got) == [(i + 1, k, i2) for i, (k, i2) in enumerate(expected)]
+def test_load_history_numbers_every_write_of_a_large_log_once(spark):
+    n = 600_000
+    details = F.format_string('{"flow_progress":{"status":"COMPLETED","metrics":{"num_output_rows":%d}}}', "id")
+    log = spark.range(0, n, 1, 12).select(
+        F.timestamp_seconds(1_700_000_000 + F.col("id") * 7919 % 5_000_011).alias("timestamp"),
+        F.lit("flow_progress").alias("event_type"), details.alias("details"),
+        F.struct(F.col("id").cast("string").alias("update_id"), F.lit("t").alias("dataset_name")).alias("origin"))
+    got = load_history(log, "t")
+    bounds = got.agg(F.count("*"), F.count_distinct("version"), F.min("version"), F.max("version"),
+                     F.count_distinct("rows_written")).first()
+    assert tuple(bounds) == (n, n, 1, n, n)
+    later = got.join(got.select(F.col("version").alias("v"), F.col("written_at").alias("w")), F.col("v") == F.col("version") + 1)
+    assert later.where("w < written_at").count() == 0
+
+
+def test_published_table_follows_its_data(spark):
+    base = run_folder(spark, "test-publish")
+    old, new = "id long, p string", "id long, plan string, p string"
+    spark.createDataFrame([(1, "a")], old).write.partitionBy("p").parquet(f"{base}/old")
+    spark.createDataFrame([(2, "x", "a")], new).write.partitionBy("p").parquet(f"{base}/new")
+    for schema, folder in ((old, "old"), (new, "new")):
+        publish_table(spark, "follows_data", spark.createDataFrame([], schema).schema, f"{base}/{folder}", ["p"], "c", "raw")
+    assert [(r.id, r.plan, r.p) for r in spark.table("follows_data").collect()] == [(2, "x", "a")]
+
+
+def test_days_of_far_dates(spark):
+    ends = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999' AS t UNION ALL SELECT timestamp'1969-12-31 23:59:59.999999'")
+    assert sorted(str(r[0]) for r in ends.select(utc_date(F.col("t"))).collect()) == ["1969-12-31", "9999-12-31"]
 
 
 def test_compaction_keeps_rows_and_reduces_files(spark):

@@ -8,6 +8,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import reconcile, runlog
@@ -111,3 +112,26 @@ def test_typed_folder_ingest_widens(spark):
     rows = {r.Id: r for r in ing.read(spark).collect()}
     assert set(rows) == {1, 2} and rows[2].Url == "x" and rows[1].Url is None
     assert dict((f.name, f.dataType.simpleString()) for f in ing.schema(spark).fields)["Talk"] == "bigint"
+
+
+def test_a_failed_hop_is_logged(spark):
+    log = RunLog(spark, run_folder(spark, "test-failures"), "p")
+    update = log.begin_update()
+    with pytest.raises(ValueError), log.failures(update, "bronze"):
+        raise ValueError("broken")
+    assert [(r.flow_name, r.update_id, r.error_class, r.error_message) for r in runlog.flow_failures(log.read()).collect()] == [
+        ("bronze", update, "ValueError", "broken")]
+
+
+def test_many_new_fields_cost_one_restart(spark):
+    from tideline.sources.files import write_text_file
+    from tideline.streaming.ingest import IngestPaths, RawIngest
+    base = run_folder(spark, "test-widening")
+    write_text_file(spark, f"{base}/in/1.json", '{"uuid":"a","app":"1","event_type":"x"}\n')
+    ingest = RawIngest(spark, IngestPaths(f"{base}/in", f"{base}/raw", f"{base}/checkpoint"))
+    assert ingest.run_available_now().restarts == 0
+    lines = [f'{{"uuid":"b{i}","app":"1","event_type":"x","new{i}":{i}}}' for i in range(8)]
+    write_text_file(spark, f"{base}/in/2.json", "\n".join([*lines, '{"junk":1} trailing']) + "\n")
+    assert ingest.run_available_now().restarts == 1
+    table = ingest.table()
+    assert table.count() == 10 and "junk" not in table.columns and {f"new{i}" for i in range(8)} <= set(table.columns)

@@ -138,14 +138,18 @@ def parse_timestamp(text: Column) -> Column:
 
 def utc_date(ts: Column) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
-    days = F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-    return F.date_from_unix_date(days)
+    return F.date_from_unix_date(_whole_units(ts, 86_400_000_000).cast("int"))
 
 
 def utc_hour(ts: Column) -> Column:
     """The timestamp truncated to its UTC hour."""
-    hours = F.floor(F.unix_micros(ts) / F.lit(3_600_000_000))
-    return F.timestamp_micros(hours * F.lit(3_600_000_000))
+    return F.timestamp_micros(_whole_units(ts, 3_600_000_000) * F.lit(3_600_000_000))
+
+
+def _whole_units(ts: Column, micros: int) -> Column:
+    """Whole units since 1970, rounded down. Far dates need integers: a double rounds them up."""
+    since = F.unix_micros(ts)
+    return F.call_function("div", since - F.pmod(since, F.lit(micros)), F.lit(micros))
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -11,11 +11,10 @@ it stays one aggregation, and applied with a join, never collected to the driver
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tideline.functions.clean import seconds_between, utc_date
-from tideline.operators.ranking import global_row_number
+from tideline.functions.clean import seconds_between, utc_date, utc_hour
 
 FINAL_UPDATE_STATES = ["COMPLETED", "FAILED", "CANCELED"]
 
@@ -117,14 +116,25 @@ def expectation_report(log: DataFrame) -> DataFrame:
 
 
 def load_history(log: DataFrame, dataset: str) -> DataFrame:
-    """One row per completed write to `dataset`, newest first, numbered from the oldest."""
+    """One row per completed write to `dataset`, newest first, numbered from the oldest.
+
+    A write's version is its place within its hour plus the writes of all earlier hours, so
+    no task orders the whole history. The hour follows from the row alone.
+    """
     writes = (events_of_type(log, "flow_progress")
               .where((F.col("origin.dataset_name") == F.lit(dataset))
                      & (detail("flow_progress.status") == "COMPLETED"))
               .select(F.col("origin.update_id").alias("update_id"),
                       F.col("timestamp").alias("written_at"),
                       detail_long("flow_progress.metrics.num_output_rows").alias("rows_written")))
-    numbered = global_row_number(writes, [F.col("written_at"), F.col("update_id")], "version")
+    writes = writes.withColumn("hour", utc_hour(F.col("written_at")))
+    earlier = Window.orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = writes.groupBy("hour").agg(F.count("*").alias("n")).select(
+        F.col("hour").alias("of_hour"), F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
+    within = F.row_number().over(Window.partitionBy("hour").orderBy("written_at", "update_id"))
+    numbered = (writes.withColumn("within", within).join(hours, F.col("hour").eqNullSafe(F.col("of_hour")))
+                .select("update_id", "written_at", "rows_written",
+                        (F.col("earlier") + F.col("within")).cast("bigint").alias("version")))
     return numbered.orderBy(F.desc("written_at"), F.desc("update_id"))
 
 

@@ -68,10 +68,18 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
 
     The table is declared on an empty, hidden folder inside `location` and then pointed
     at `location`, so the declared columns and partitioning are kept even when the folder
-    already holds data. The catalog then answers SHOW CREATE TABLE and DESCRIBE.
+    already holds data. The catalog then answers SHOW CREATE TABLE and DESCRIBE. A table
+    that lacks columns or points elsewhere is declared anew.
     """
     if spark.catalog.tableExists(table):
-        return
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} holds data of its own and is not replaced")
+        present = {c.name.lower() for c in spark.catalog.listColumns(table)}
+        described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect()}
+        here = described.get("Location", "").removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/")
+        if here and {f.name.lower() for f in schema.fields} <= present:
+            return
+        spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     parts = ", ".join(quote(c) for c in partition_cols)
     placeholder = f"{location.rstrip('/')}/_declared"

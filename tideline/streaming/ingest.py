@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.clean import RAW_FIELDS
-from tideline.functions.json_lines import column_name, is_blank, object_fields
+from tideline.functions.json_lines import column_name, is_blank, object_fields, top_level_keys
 from tideline.sources.files import list_names, path_exists, read_document, write_document
 from tideline.streaming.progress import ProgressRecorder
 
@@ -110,25 +110,16 @@ def save_schema(spark: SparkSession, paths: IngestPaths, schema: SavedSchema) ->
                    {"fields": schema.fields, "added_in_run": schema.added_in_run, "runs": schema.runs})
 
 
-def discover_fields(spark: SparkSession, folder: str, max_files: int | None = 1000) -> list[str]:
+def discover_fields(spark: SparkSession, folder: str) -> list[str]:
     """Top-level keys of the JSON-object lines under `folder`, in order of first arrival.
 
-    Reads the `max_files` earliest-arrived data files (all with None); a key that only
-    later files hold is added by the ingest's new-field check when it arrives. Keys are
-    ordered by the modification time and path of the first file holding them, then by
-    name. Only one row per distinct key (as many as the schema is wide) reaches the driver.
+    Reads every data file. Keys are ordered by the modification time and path of the first
+    file holding them, then by name. Only one row per distinct key (as many as the schema is
+    wide) reaches the driver.
     """
-    from tideline.functions.json_lines import top_level_keys
-    from tideline.sources.files import list_file_status
     if not path_exists(spark, folder):
         return []
-    files = [f for f in list_file_status(spark, folder) if not f[1].startswith(("_", ".")) and f[2] > 0]
-    files.sort(key=lambda f: (f[3], f[0]))
-    if max_files is not None:
-        files = files[:max_files]
-    if not files:
-        return []
-    text = spark.read.text([f[0] for f in files])
+    text = spark.read.option("recursiveFileLookup", "true").text(folder)
     keys = text.select(F.explode(top_level_keys(F.col("value"))).alias("k"),
                        F.col("_metadata.file_modification_time").alias("t"),
                        F.col("_metadata.file_path").alias("p"))
@@ -148,7 +139,7 @@ def raw_rows(text: DataFrame, fields: list[str], guard: bool = True) -> DataFram
     rows = text.where(~is_blank(line))
     if guard:
         known = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
-        new = F.array_except(F.coalesce(F.json_object_keys(line), F.array().cast("array<string>")), known)
+        new = F.array_except(F.coalesce(top_level_keys(line), F.array().cast("array<string>")), known)
         rows = rows.where(F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("tideline-new-fields"), F.to_json(new), F.lit("end"))).cast("boolean")))
     staged = rows.select(obj.alias("_obj"), F.col("_metadata.file_path").alias(FILE_COLUMN),
@@ -219,7 +210,9 @@ class RawIngest:
         return schema
 
     def _widen(self, new: list[str]) -> None:
+        """Adds the new fields, and all others that the folder holds by now, in one restart."""
         schema = load_schema(self.spark, self.paths)
+        new = [*new, *discover_fields(self.spark, self.paths.source)]
         save_schema(self.spark, self.paths, schema.widened(new, max(schema.runs, 1)))
         self._restarts += 1
 

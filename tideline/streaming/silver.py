@@ -109,7 +109,8 @@ def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str
     bronze = RawIngest(spark, paths.bronze, max_files_per_trigger=max_files_per_trigger,
                        query_name=bronze_name, transform=lambda rows: rows.where(rule),
                        metrics={"passed": F.count_if(rule), "failed": F.count_if(~rule)})
-    result = bronze.run_available_now()
+    with log.failures(update, bronze_name):
+        result = bronze.run_available_now()
     for b in result.batches:
         m = json.loads(b["metrics"]).get(bronze_name, {})
         passed, failed = int(m.get("passed", 0)), int(m.get("failed", 0))
@@ -119,7 +120,9 @@ def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str
                           at=b["started_at"])
     log.flush()
 
-    for b in run_clean_stream(spark, paths.bronze, paths.silver, query_name=silver_name):
+    with log.failures(update, silver_name):
+        cleaned = run_clean_stream(spark, paths.bronze, paths.silver, query_name=silver_name)
+    for b in cleaned:
         log.flow_progress(update, silver_name, silver_name, int(b["observed_rows"] or 0), at=b["started_at"])
     log.update_progress(update, "COMPLETED")
     log.flush()
