@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tideline.functions.clean import CLEAN_COLUMNS, RAW_FIELDS, TIME_FIELDS
 from tideline.plans import tracking
+from tideline.sources.tables import clean_table, load_lines
 
 FOLDERS = ["sf0.01", "odd"]
 UTC = dt.timezone.utc
@@ -400,3 +402,21 @@ def test_approx_daily_devices_within_bound(spark, case):
     assert set(got) == set(exact)
     for day, devices in exact.items():
         assert abs(got[day] - len(devices)) <= 0.05 * len(devices)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_device_retention_weekly(spark, data_root, name):
+    folder = f"{data_root}/{name}"
+    cols = ["id_app", "id_device", "ts_event"]
+    seen = defaultdict(set)
+    for r in clean_table(load_lines(spark, folder, "tracking_lines"), cols).select(
+            "id_app", "id_device", (F.unix_micros("ts_event")).alias("t")).collect():
+        if None not in tuple(r):
+            day = dt.date(1970, 1, 1) + dt.timedelta(days=r.t // 86_400_000_000)
+            seen[r.id_app, r.id_device].add(day - dt.timedelta(days=day.weekday()))
+    cohorts, active = Counter(), Counter()
+    for (app, _), weeks in seen.items():
+        cohorts[app, min(weeks)] += 1
+        active.update((app, min(weeks), (w - min(weeks)).days // 7) for w in weeks)
+    assert_same_rows(tracking.device_retention_weekly(spark, folder).collect(),
+                     [(a, c, n, cohorts[a, c], k, k / cohorts[a, c]) for (a, c, n), k in active.items()])

@@ -222,6 +222,25 @@ def paying_users_daily(clean_rows: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("active_users"), F.count_if("paid").alias("paying_users"))
 
 
+def device_retention_weekly(clean_rows: DataFrame) -> DataFrame:
+    """Share of the devices first seen in a week that come back, per app and later week.
+
+    Weeks start on Monday, UTC. Each device collapses to the set of its weeks before anything
+    is counted, so one that sends very many events weighs no more than others.
+    """
+    day = utc_date(F.col("ts_event"))
+    weeks = (clean_rows.where("id_app IS NOT NULL AND id_device IS NOT NULL AND ts_event IS NOT NULL")
+             .groupBy("id_app", "id_device").agg(F.collect_set(F.date_sub(day, F.weekday(day))).alias("weeks")))
+    active = (weeks.select("id_app", F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+              .groupBy("id_app", "cohort_week",
+                       (F.date_diff("week", "cohort_week") / 7).cast("int").alias("week_number"))
+              .agg(F.count("*").alias("active_devices")))
+    cohort = Window.partitionBy("id_app", "cohort_week")
+    sized = active.withColumn("cohort_devices", F.max("active_devices").over(cohort))  # all are active in week 0
+    return sized.select("id_app", "cohort_week", "week_number", "cohort_devices", "active_devices",
+                        (F.col("active_devices") / F.col("cohort_devices")).alias("retention"))
+
+
 def house_views_daily(clean_rows: DataFrame, event_type: str = "listing_page_viewed") -> DataFrame:
     """Listing views (distinct uuid) and viewing devices per UTC day and house id."""
     rows = clean_rows.where((F.col("event_type") == F.lit(event_type))

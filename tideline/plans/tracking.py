@@ -197,6 +197,11 @@ def first_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.first_touch_attribution(clean_table(_lines(spark, data_dir), cols))
 
 
+def device_retention_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly retention of each application's devices by the week they were first seen."""
+    return reports.device_retention_weekly(clean_table(_lines(spark, data_dir), ["id_app", "id_device", "ts_event"]))
+
+
 def events_by_country_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events and devices per UTC day, country and platform."""
     cols = ["ts_event", "country", "platform", "uuid", "id_device"]
