@@ -132,3 +132,13 @@ def test_compaction_splits_a_hot_partition(spark):
     assert after["cold"].files == 1 and after["cold"].rows == 50
     assert 1 < after["hot"].files <= 1 + before["hot"].bytes // target
     assert after["hot"].rows == 20000 and dst.count() == src.count()
+
+
+def test_a_large_null_partition_compacts_into_several_files(spark):
+    base = run_folder(spark, "test-compact-null")
+    df = spark.range(0, 200_000).select(F.when(F.col("id") % 100 == 0, "a").alias("p"), F.sha2(F.col("id").cast("string"), 256).alias("v"))
+    df.repartition(6).write.partitionBy("p").parquet(f"{base}/src")
+    compact(spark.read.parquet(f"{base}/src"), ["p"], f"{base}/dst", target_file_bytes=1 << 20)
+    dst = spark.read.parquet(f"{base}/dst")
+    files = {r.p: r.files for r in file_stats(dst, ["p"]).collect()}
+    assert files["a"] == 1 and files[None] > 3 and dst.select("v").distinct().count() == 200_000

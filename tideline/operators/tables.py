@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -130,7 +132,9 @@ def compact(df: DataFrame, partition_cols: list[str], destination: str,
                      F.col("_metadata.row_index").alias("_row"))
     if not partition_cols:
         raise ValueError("compact needs the table's partition columns")
-    keyed = rows.join(stats, partition_cols, "left")
+    sizes = stats.select(*[F.col(f"`{c}`").alias(f"_of_{c}") for c in partition_cols], "_buckets")
+    same = [F.col(f"`{c}`").eqNullSafe(F.col(f"`_of_{c}`")) for c in partition_cols]  # NULL is a partition too
+    keyed = rows.join(sizes, reduce(and_, same), "left").drop(*[f"_of_{c}" for c in partition_cols])
     bucket = F.pmod(F.xxhash64("_file", "_row"), F.col("_buckets"))
     # An explicit task count (the total number of buckets, one small aggregate) keeps
     # adaptive execution from merging the buckets of a hot partition back into one task.
