@@ -44,7 +44,8 @@ def words(text):
     return WORD.findall(text or "")
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("cell_bytes", [3_000, passages.CELL_BYTES])
+def test_repeated_passages(docs, cell_bytes):
     rows = docs.collect()
     windows = Counter(tuple(w[i:i + 35]) for w in (words(r.text) for r in rows) for i in range(len(w) - 34))
     expected = Counter()
@@ -55,7 +56,7 @@ def test_repeated_passages(docs):
             if windows[tuple(w[i:i + 35])] > 1:
                 gone[i:i + 35] = [True] * 35
         expected[r.doc_id, " ".join(x for x, g in zip(w, gone) if not g), len(w), sum(gone), r.row, r.size] += 1
-    got = passages.remove_repeats(docs, "text", [F.col("doc_id")]).collect()
+    got = passages.remove_repeats(docs, "text", [F.col("doc_id")], cell_bytes=cell_bytes).collect()
     assert Counter((r.doc_id, " ".join(words(r.text)), r.n_words, r.n_removed, r.row, r.size) for r in got) == expected
     before = {r.doc_id: r.text for r in rows}
     assert all(r.text == before[r.doc_id] for r in got if not r.n_removed)
