@@ -8,9 +8,12 @@ from __future__ import annotations
 import gzip
 import json
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
+from tideline.streaming.dialer import FolderIngest, ingest_many, load_summary
 from tideline.streaming.ingest import IngestPaths, RawIngest, load_schema
 from tideline.streaming.merge import StreamMerge
 from tideline.streaming.slices import SliceMerge, SliceStore, pair_condition
@@ -71,6 +74,36 @@ def test_ingest_once_rerun_and_widen(spark):
     assert schema.added_in_run["plan"] == 3 and schema.added_in_run["uuid"] == 1
 
 
+def test_any_field_name_is_loaded(spark):
+    landing, ingest = _ingest(spark, "t-names")
+    _write(landing, "a/1.json", [_event("u1", City="upper", **{"utm.source": "mail"})], 1000)
+    ingest.run_available_now()
+    new = [_event(f"v{i}", **{f"new{i}": str(i)}) for i in range(8)]
+    _write(landing, "a/2.json", [_event("u2", city="lower", CITY="all", _corrupt_record="own"), *new,
+                                 '{"unseen": 1} junk'], 2000)
+    assert ingest.run_available_now().restarts == 1
+    raw = ingest.table()
+    rows = {r["uuid"]: r for r in raw.collect()}
+    assert raw.count() == len(rows) == 11 and "unseen" not in raw.columns
+    assert (rows["u1"]["City_2"], rows["u1"]["utm.source"], rows["u1"]["city"]) == ("upper", "mail", None)
+    assert (rows["u2"]["city"], rows["u2"]["CITY_3"], rows["u2"]["_corrupt_record_2"]) == ("lower", "all", "own")
+    assert rows["v7"]["new7"] == "7" and rows["u2"]["_corrupt_record"] is None
+    assert rows[None]["_corrupt_record"] == '{"unseen": 1} junk'
+
+
+def test_typed_folder_keeps_lines_that_do_not_fit(spark):
+    base = _local(run_folder(spark, "t-typed"))
+    ingest = FolderIngest("TypedCalls", f"{base}/in", f"{base}/table", f"{base}/ckpt")
+    _write(f"{base}/in", "1.json", ['{"Id":1,"Talk":3}'], 1000)
+    ingest_many(spark, [ingest])
+    _write(f"{base}/in", "2.json", ['{"Id":9,"Talk":3} junk', '{"Id":2,"Talk":2.5}', "[1]"], 2000)
+    ingest_many(spark, [ingest])
+    rows = {(r.Id, r.Talk, r._corrupt_record, r._misfit_record) for r in ingest.read(spark).collect()}
+    assert rows == {(1, 3, None, None), (None, None, '{"Id":9,"Talk":3} junk', None),
+                    (2, None, None, '{"Id":2,"Talk":2.5}'), (None, None, "[1]", None)}
+    assert load_summary(spark, [ingest]).first().corrupt_rows == 2
+
+
 def test_replay_after_crash_adds_no_rows(spark):
     landing, ingest = _ingest(spark, "t-replay")
     _write(landing, "x/1.json", [_event("u1"), _event("u2")], 1000)
@@ -98,6 +131,21 @@ def test_interval_run_picks_up_new_files(spark):
     assert raw.count() == 2 and raw.where(F.col("plan") == "p").count() == 1
 
 
+def test_interval_run_stays_up_after_a_new_field(spark):
+    landing, ingest = _ingest(spark, "t-stays-up", query_name="stays_up")
+    _write(landing, "x/1.json", [_event("u1")], 1000)
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(ingest.run_on_interval, "1 second")
+        for n, extra in [(1, {}), (2, {"plan": "p"}), (3, {})]:
+            _write(landing, f"x/{n}.json", [_event(f"u{n}", **extra)], 1000 * n)
+            deadline = time.time() + 60
+            while ingest.table().count() < n and not running.done() and time.time() < deadline:
+                time.sleep(0.5)
+        next(q for q in spark.streams.active if q.name == "stays_up").stop()
+        assert running.result(60).restarts == 1
+    assert {r.uuid: r.plan for r in ingest.table().collect()} == {"u1": None, "u2": "p", "u3": None}
+
+
 def test_slice_merge_keeps_earliest_file_and_one_null(spark):
     landing, ingest = _ingest(spark, "t-slices")
     _write(landing, "s/1.json", [_event("u1", city="first"), _event(None), _event("u2", app="8")], 1000)

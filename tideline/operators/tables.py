@@ -83,12 +83,14 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
             return
         spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    parts = ", ".join(quote(c) for c in partition_cols)
+    parts = f"PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
     placeholder = f"{location.rstrip('/')}/_declared"
     spark.sql(f"""CREATE TABLE {quote(table)} ({cols}) USING parquet
-                  PARTITIONED BY ({parts}) COMMENT '{comment.replace("'", "")}'
+                  {parts} COMMENT '{comment.replace("'", "")}'
                   TBLPROPERTIES ('quality' = '{quality}') LOCATION '{placeholder}'""")
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
+    if not partition_cols:
+        return
     try:
         spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
     except AnalysisException:

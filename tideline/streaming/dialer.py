@@ -2,25 +2,31 @@
 
 Each listed folder gets its own stream and checkpoint: column types are inferred from the
 folder's files before the first run and saved in the checkpoint (later runs reuse them),
-a line that is not a JSON object is kept in `_corrupt_record`, and every row carries its
-source file. A field that first appears in a later file widens the saved schema (saved
+a line that is not one JSON object is kept in `_corrupt_record`, and every row carries its
+source file. A value that does not fit its saved type reads NULL, and `_misfit_record` keeps
+that row's whole line. A field that first appears in a later file widens the saved schema (saved
 fields keep their type) and the stream restarts, as the raw tracking ingest does. Streams
 run a few at a time; each registers its table with a comment.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.sources.dialer import folder_schema
-from tideline.functions.json_lines import is_blank
+from tideline.functions.json_lines import is_blank, is_json_object, top_level_keys
+from tideline.operators.tables import publish_table
 from tideline.sources.files import list_names, path_exists, read_document, write_document
+from tideline.streaming.ingest import new_fields_of
 
 CORRUPT = "_corrupt_record"
+MISFIT = "_misfit_record"
 
 
 @dataclass
@@ -46,6 +52,9 @@ class FolderIngest:
         write_document(spark, f"{self.schema_dir}/v{0:06d}", schema.jsonValue())
         return schema
 
+    def table_schema(self, spark: SparkSession) -> T.StructType:
+        return self.schema(spark).add("input_file_name", "string").add(MISFIT, "string")
+
     def _infer(self, spark: SparkSession) -> T.StructType:
         inferred = spark.read.option("recursiveFileLookup", "true").json(self.source).schema
         return T.StructType([f for f in inferred.fields if f.name != CORRUPT])
@@ -65,7 +74,7 @@ class FolderIngest:
         """Stream the folder's lines, parsed with the saved types.
 
         A line with a top-level key the schema lacks fails its batch before it commits
-        (see `ingest_many`, which widens the schema and restarts).
+        (see `run_available_now`, which widens the schema and restarts).
         """
         schema = self.schema(spark)
         fields = [f.name for f in schema.fields if f.name != CORRUPT]
@@ -73,17 +82,35 @@ class FolderIngest:
         text = (spark.readStream.format("text").option("recursiveFileLookup", "true")
                 .load(self.source).where(~is_blank(line)))
         known = F.array(*[F.lit(f) for f in fields]) if fields else F.array().cast("array<string>")
-        new = F.array_except(F.coalesce(F.json_object_keys(line), F.array().cast("array<string>")), known)
+        new = F.array_except(F.coalesce(top_level_keys(line), F.array().cast("array<string>")), known)
         guarded = text.where(F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("tideline-new-fields"), F.to_json(new), F.lit("end"))).cast("boolean")))
         parsed = F.from_json(line, schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-        rows = guarded.select(parsed.alias("r"), F.col("_metadata.file_path").alias("input_file_name"))
-        return (rows.select("r.*", "input_file_name").writeStream.format("parquet")
+        rows = guarded.select(parsed.alias("r"), is_json_object(line).alias("ok"), line.alias("line"),
+                              F.col("_metadata.file_path").alias("input_file_name"))
+        values = [F.when(F.col("ok"), F.col("r").getField(f)).alias(f) for f in fields]
+        rows = rows.select(*values, F.when(~F.col("ok"), F.col("line")).alias(CORRUPT), "input_file_name",
+                           F.when(F.col("ok"), F.col("r").getField(CORRUPT)).alias(MISFIT))
+        return (rows.writeStream.format("parquet")
                 .option("checkpointLocation", f"{self.checkpoint}/stream")
                 .queryName(f"dialer_{self.folder}").trigger(availableNow=True).start(self.table))
 
+    def run_available_now(self, spark: SparkSession) -> None:
+        """Load every new file and register the table; a new field widens it on the way."""
+        while True:
+            try:
+                self.start(spark).awaitTermination()
+                break
+            except StreamingQueryException as err:
+                new = new_fields_of(err)
+                if not new:
+                    raise
+                self.widen(spark, sorted(new))
+        publish_table(spark, self.folder, self.table_schema(spark), self.table, [],
+                      f"Call-centre raw data for {self.folder}", "bronze")
+
     def read(self, spark: SparkSession) -> DataFrame:
-        schema = self.schema(spark).add("input_file_name", "string")
+        schema = self.table_schema(spark)
         if not path_exists(spark, f"{self.table}/_spark_metadata"):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(self.table)
@@ -97,33 +124,10 @@ def folder_ingests(root: str, folders: list[str], tables_root: str,
 
 
 def ingest_many(spark: SparkSession, ingests: list[FolderIngest], max_parallel: int = 8) -> None:
-    """Run every folder's stream until its files are loaded, `max_parallel` at a time.
-
-    A stream stopped by a new field is widened and restarted on its checkpoint.
-    """
-    from pyspark.errors import StreamingQueryException
-    from tideline.streaming.ingest import new_fields_of
-    for start in range(0, len(ingests), max_parallel):
-        running = []
-        for ing in ingests[start:start + max_parallel]:
-            if not path_exists(spark, ing.source):
-                continue
-            running.append((ing, ing.start(spark)))
-            if not spark.catalog.tableExists(ing.folder):
-                spark.catalog.createTable(ing.folder, path=ing.table, source="parquet",
-                                          schema=ing.schema(spark).add("input_file_name", "string"),
-                                          description=f"Call-centre raw data for {ing.folder}")
-        for ing, query in running:
-            while True:
-                try:
-                    query.awaitTermination()
-                    break
-                except StreamingQueryException as err:
-                    new = new_fields_of(err)
-                    if not new:
-                        raise
-                    ing.widen(spark, sorted(new))
-                    query = ing.start(spark)
+    """Load the new files of every folder that exists, `max_parallel` folders at a time."""
+    present = [i for i in ingests if path_exists(spark, i.source)]
+    with ThreadPoolExecutor(max_parallel) as pool:
+        list(pool.map(lambda i: i.run_available_now(spark), present))
 
 
 def load_summary(spark: SparkSession, ingests: list[FolderIngest]) -> DataFrame:
@@ -146,7 +150,6 @@ def export_reconcile(lines: DataFrame, loaded: DataFrame, listed: list[str]) ->
 
     `lines` has folder, file_path, line; `loaded` has table_name, rows, files.
     """
-    from tideline.functions.json_lines import is_blank
     per_folder = lines.groupBy("folder").agg(
         F.count_distinct("file_path").alias("files"),
         F.count_if(~is_blank(F.col("line"))).alias("lines"))

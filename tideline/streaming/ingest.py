@@ -33,6 +33,7 @@ from pyspark.sql import types as T
 
 from tideline.functions.clean import RAW_FIELDS
 from tideline.functions.json_lines import column_name, is_blank, object_fields, top_level_keys
+from tideline.operators.tables import quote
 from tideline.sources.files import list_names, path_exists, read_document, write_document
 from tideline.streaming.progress import ProgressRecorder
 
@@ -72,7 +73,7 @@ class SavedSchema:
     runs: int = 0
 
     def columns(self) -> list[str]:
-        return [column_name(f) for f in self.fields]
+        return column_names(self.fields)
 
     def widened(self, new_fields, run: int) -> SavedSchema:
         fields = list(self.fields)
@@ -95,6 +96,26 @@ def ordered_fields(fields) -> list[str]:
     return known + [f for f in fields if f not in set(RAW_FIELDS)]
 
 
+def column_names(fields: list[str]) -> list[str]:
+    """A column for each field, no two alike but for case, as Spark does not tell those apart.
+
+    Known tracking fields and the ingest's own columns keep their names. Any other field whose
+    name is taken gets a number (`City` becomes `City_2`). A field's column never changes when
+    others are added after it.
+    """
+    taken = {column_name(f).lower() for f in RAW_FIELDS} | {FILE_COLUMN, CORRUPT_COLUMN}
+    names = []
+    for f in fields:
+        name = plain = column_name(f) or "_"
+        if f not in RAW_FIELDS:
+            number = 2
+            while name.lower() in taken:
+                name, number = f"{plain}_{number}", number + 1
+        taken.add(name.lower())
+        names.append(name)
+    return names
+
+
 def load_schema(spark: SparkSession, paths: IngestPaths) -> SavedSchema:
     versions = sorted(n for n in list_names(spark, paths.schema_dir) if n.startswith("v"))
     if not versions:
@@ -142,9 +163,11 @@ def raw_rows(text: DataFrame, fields: list[str], guard: bool = True) -> DataFram
         new = F.array_except(F.coalesce(top_level_keys(line), F.array().cast("array<string>")), known)
         rows = rows.where(F.when(F.size(new) == 0, F.lit(True)).otherwise(F.raise_error(
             F.concat(F.lit("tideline-new-fields"), F.to_json(new), F.lit("end"))).cast("boolean")))
-    staged = rows.select(obj.alias("_obj"), F.col("_metadata.file_path").alias(FILE_COLUMN),
+    # Fields are taken by position: their names may differ in case only.
+    by_position = T.StructType([T.StructField(f"f{i}", T.StringType()) for i in range(len(fields))])
+    staged = rows.select(obj.cast(by_position).alias("_obj"), F.col("_metadata.file_path").alias(FILE_COLUMN),
                          F.when(~ok, line).alias(CORRUPT_COLUMN))
-    return staged.select(*[F.col("_obj").getField(f).alias(column_name(f)) for f in fields],
+    return staged.select(*[F.col("_obj").getField(f"f{i}").alias(c) for i, c in enumerate(column_names(fields))],
                          FILE_COLUMN, CORRUPT_COLUMN)
 
 
@@ -160,7 +183,7 @@ def read_raw(spark: SparkSession, paths: IngestPaths, schema: SavedSchema | None
     struct = schema.struct()
     if not path_exists(spark, f"{paths.table.rstrip('/')}/_spark_metadata"):
         return spark.createDataFrame([], struct)
-    return spark.read.schema(struct).parquet(paths.table).select(*struct.fieldNames())
+    return spark.read.schema(struct).parquet(paths.table).select(*[F.col(quote(c)) for c in struct.fieldNames()])
 
 
 @dataclass
@@ -289,6 +312,19 @@ class RawIngest:
             raise
         return run
 
+    def run_on_interval(self, processing_time: str = "1 hour") -> RunResult:
+        """Look for new files every `processing_time` and block until the stream is stopped.
+
+        New fields restart the stream without help, and progress is written as it goes.
+        """
+        run = self.start(processing_time)
+        try:
+            self._supervise(self._await_logging)
+        except BaseException:
+            self.spark.streams.removeListener(self.recorder)
+            raise
+        return self._end_run(run)
+
     def process_all_available(self) -> None:
         """Block until every file present now is loaded (restarting on new fields)."""
         self._supervise(lambda q: q.processAllAvailable())

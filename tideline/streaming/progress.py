@@ -69,11 +69,11 @@ class ProgressRecorder(StreamingQueryListener):
         with self._lock:
             return {r["batch_id"] for r in self.rows if r["run_id"] == run_id}
 
-    def wait_for(self, query, timeout_s: float = 30.0) -> None:
+    def wait_for(self, query, timeout_s: float = 300.0) -> None:
         """Wait until the listener has every progress event of a stopped query's run.
 
         Events arrive in order, so the run's termination event comes after its last
-        progress event.
+        progress event. Raises TimeoutError if it does not come, as progress rows would be lost.
         """
         run_id = str(query.runId)
         deadline = time.time() + timeout_s
@@ -82,6 +82,7 @@ class ProgressRecorder(StreamingQueryListener):
                 if run_id in self._terminated:
                     return
             time.sleep(0.02)
+        raise TimeoutError(f"no end event of streaming query {query.name} within {timeout_s:.0f} s")
 
     def flush(self, spark: SparkSession, path: str) -> int:
         """Append rows not yet written to the progress table at `path`."""
