@@ -46,8 +46,6 @@ def test_insert_only_merge_semantics(spark):
     assert got == [("", 1), ("b", 3), ("b", 4)]
     null_safe = sorted((r.uuid or "", r.v) for r in insert_only_rows(source, target, "uuid", null_safe=True).collect())
     assert null_safe == [("b", 3), ("b", 4)]
-    shuffled = insert_only_rows(source, target, "uuid", broadcast_limit=0).collect()
-    assert sorted((r.uuid or "", r.v) for r in shuffled) == [("", 1), ("b", 3), ("b", 4)]
 
 
 def test_merge_twice_adds_only_null_keys_and_replay_is_a_no_op(spark):

@@ -161,7 +161,10 @@ def test_slice_merge_keeps_earliest_file_and_one_null(spark):
     _write(landing, "s/3.json", [_event("u1"), _event(None), _event("u4")], 3000)
     ingest.run_available_now()
     merge.run_available_now()
-    assert sorted(r.uuid or "" for r in store.read(spark, "7_view_events").collect()) == ["", "u1", "u3", "u4"]
+    assert sorted(r.uuid or "" for r in spark.table("`7_view_events`").collect()) == ["", "u1", "u3", "u4"]
+    # Another checkpoint sees all increments again, as after a crash before the commit.
+    SliceMerge(spark, ingest.paths, store, f"{base}/again", pair_condition([("7", "view")])).run_available_now()
+    assert sorted(r.uuid or "" for r in spark.table("`7_view_events`").collect()) == ["", "u1", "u3", "u4"]
 
 
 def test_stream_merge_replay(spark):

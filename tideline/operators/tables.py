@@ -13,10 +13,11 @@ from __future__ import annotations
 import json
 import uuid
 from functools import reduce
+from itertools import takewhile
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,11 +75,13 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
     that lacks columns or points elsewhere is declared anew.
     """
     if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        rows = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect()]
+        columns = list(takewhile(lambda r: r[0] and not r[0].startswith("#"), rows))
+        details = dict(rows[len(columns):])
+        if details.get("Type") != "EXTERNAL":
             raise ValueError(f"{table} holds data of its own and is not replaced")
-        present = {c.name.lower() for c in spark.catalog.listColumns(table)}
-        described = {r["col_name"]: r["data_type"] for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect()}
-        here = described.get("Location", "").removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/")
+        present = {name.lower() for name, _ in columns}
+        here = details.get("Location", "").removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/")
         if here and {f.name.lower() for f in schema.fields} <= present:
             return
         spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
@@ -148,47 +151,24 @@ def compact(df: DataFrame, partition_cols: list[str], destination: str,
 
 
 def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list[str],
-                     null_safe: bool = False, broadcast_limit: int = 2_000_000) -> DataFrame:
+                     null_safe: bool = False) -> DataFrame:
     """Source rows whose key is absent from `target_keys`; the source is not deduplicated.
 
     `keys` may be several columns (for example a table name and a uuid); only the last
     may be NULL. By default a NULL key never matches, so such rows are always inserted;
     they bypass the join and cannot pile up in one join task. With `null_safe`, NULL in
-    the last key is a value like any other. Plain equality on the leading keys lets Spark
-    prune a target partitioned by them. When the source has at most `broadcast_limit` distinct keys (counted
-    first), those keys are broadcast and the target is only scanned, not shuffled: the
-    matching target keys come from a broadcast semi-join and the source is anti-joined to
-    that small set. Larger sources use a shuffled anti-join.
+    the last key is a value like any other.
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
     last = keys[-1]
+    present = target_keys.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
+    same = [source[k].eqNullSafe(F.col(f"_key{i}")) if null_safe and k == last else source[k] == F.col(f"_key{i}")
+            for i, k in enumerate(keys)]
     if null_safe:
-        keyed, nulls = source, None
-    else:
-        keyed, nulls = source.where(F.col(last).isNotNull()), source.where(F.col(last).isNull())
-        target_keys = target_keys.where(F.col(last).isNotNull())
-
-    def renamed(df: DataFrame) -> DataFrame:
-        return df.select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)])
-
-    def on(left: DataFrame) -> Column:
-        cond = None
-        for i, k in enumerate(keys):
-            if null_safe and k == last:
-                c = left[k].eqNullSafe(F.col(f"_key{i}"))
-            else:
-                c = left[k] == F.col(f"_key{i}")
-            cond = c if cond is None else cond & c
-        return cond
-
-    source_keys = keyed.select(*keys).distinct()
-    tk = target_keys.select(*keys)
-    if source_keys.count() <= broadcast_limit:
-        matched = tk.join(F.broadcast(renamed(source_keys)), on(tk), "left_semi").distinct()
-        new = keyed.join(renamed(matched), on(keyed), "left_anti")
-    else:
-        new = keyed.join(renamed(tk), on(keyed), "left_anti")
-    return new if nulls is None else new.unionByName(nulls)
+        return source.join(present, reduce(and_, same), "left_anti")
+    keyed = source.where(F.col(last).isNotNull())
+    new = keyed.join(present.where(F.col(f"_key{len(keys) - 1}").isNotNull()), reduce(and_, same), "left_anti")
+    return new.unionByName(source.where(F.col(last).isNull()))
 
 
 MANIFEST = "_commits"
