@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -164,13 +165,21 @@ def test_fingerprints_estimate_similarity(docs):
     errors = []
     for r in found.collect():
         a, b = Counter(words(r.text)), Counter(words(r.edited))
-        if a and b and len(r.text) < 10_000:
+        if a and b:
             errors.append(r.near - (a & b).total() / (a | b).total())
     assert abs(np.mean(errors)) < 0.03 and np.std(errors) < 0.1
     by_text = {}
     assert all(by_text.setdefault(r.text or "", r.f) == r.f for r in found.collect())
 
 
+def test_fingerprints_tell_long_texts_apart():
+    """Texts of many made-up words: two without a common one, and one that shares half of its words."""
+    a, b = ([f"{c}{i}" for i in range(50_000)] for c in "ab")
+    prints = sketches.sketch(pa.array([" ".join(t) for t in (a, b, a[:25_000] + b[:25_000])]), 256)
+    assert (prints[0] == prints[1]).mean() < 0.02
+    assert (prints[0] == prints[2]).mean() == pytest.approx(1 / 3, abs=0.1)
+
+
 def test_language(spark):
     """Two invented languages that use different syllables."""
     pick = random.Random(3)

@@ -9,7 +9,6 @@ Jaccard similarity: the sum of the smaller weights over the sum of the larger on
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,22 +17,28 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.llm.arrow import map_batches, pieces
-from tideline.llm.rolling import Words
+from tideline.llm.rolling import Words, mixed
 
 SAMPLES = 64
-#: Words are hashed to this many terms, so that the numbers of all terms fit in memory.
-TERMS = 1 << 14
 EMPTY = 0xFFFF
+#: Terms whose random numbers are held at a time, and rows of terms that race at a time.
+TERMS = 4096
 ROWS = 2048
 
 
-@cache
-def draws(samples: int = SAMPLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Gamma, log-gamma and uniform numbers of each (term, sample); the same in every process."""
-    random = np.random.default_rng(20240501)
-    shape = (TERMS, samples)
-    return (random.gamma(2.0, size=shape).astype(np.float32), np.log(random.gamma(2.0, size=shape)).astype(np.float32),
-            random.random(shape, dtype=np.float32))
+def uniform(bits: np.ndarray, shift: int, size: int) -> np.ndarray:
+    """Numbers between 0 and 1, both left out, from `size` bits (23 at most) of 64-bit numbers."""
+    part = (bits >> np.uint64(shift) & np.uint64((1 << size) - 1)).astype(np.float32)
+    return (part + np.float32(0.5)) * np.float32(2.0 ** -size)
+
+
+def draws(terms: np.ndarray, samples: int = SAMPLES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Gamma, log-gamma and uniform numbers of each (term, sample), from the term's 64-bit hash alone."""
+    one = mixed(terms[:, None] + mixed(np.arange(1, samples + 1, dtype=np.uint64)))
+    two = mixed(one + np.uint64(0x9E3779B97F4A7C15))
+    # The sum of two exponential numbers is gamma-distributed with shape 2.
+    return (-np.log(uniform(one, 0, 21) * uniform(one, 21, 21)),
+            np.log(-np.log(uniform(two, 0, 23) * uniform(two, 32, 23))), uniform(one, 42, 21))
 
 
 def sketch(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
@@ -44,16 +49,22 @@ def sketch(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     """
     words = Words(texts)
     doc = np.repeat(np.arange(len(texts)), np.diff(words.first))
-    term, count = np.unique(doc * TERMS + (words.hashes() % np.uint64(TERMS)).astype(np.int64), return_counts=True)
-    doc, term, weight = term // TERMS, term % TERMS, np.log(count).astype(np.float32)[:, None]
-    rate, race, shift = draws(samples)
+    terms, at = np.unique(words.hashes(), return_inverse=True)
+    # Ordered by block of terms, then text, then term.
+    found, count = np.unique((at // TERMS * len(texts) + doc) * TERMS + at % TERMS, return_counts=True)
+    weight = np.log(count).astype(np.float32)[:, None]
+    blocks = np.searchsorted(found, np.arange(0, len(terms) + TERMS, TERMS) * len(texts))
+    doc, term = found // TERMS % max(len(texts), 1), found % TERMS
     best = np.full((len(texts), samples), np.inf, np.float32)
-    for i in range(0, len(term), ROWS):
-        t, d = term[i:i + ROWS], doc[i:i + ROWS]
-        r, b = rate[t], shift[t]
-        value = race[t] - r * (np.floor(weight[i:i + ROWS] / r + b) - b) - r
-        first = np.flatnonzero(np.r_[True, d[1:] != d[:-1]])
-        best[d[first]] = np.minimum(best[d[first]], np.minimum.reduceat(value, first, axis=0))
+    for block, (start, end) in enumerate(zip(blocks, blocks[1:])):
+        rate, race, shift = draws(terms[block * TERMS:(block + 1) * TERMS], samples)
+        for i in range(start, end, ROWS):
+            rows = slice(i, min(i + ROWS, end))
+            t, d = term[rows], doc[rows]
+            r, b = rate[t], shift[t]
+            value = race[t] - r * (np.floor(weight[rows] / r + b) - b) - r
+            first = np.flatnonzero(np.r_[True, d[1:] != d[:-1]])
+            best[d[first]] = np.minimum(best[d[first]], np.minimum.reduceat(value, first, axis=0))
     drawn = (best.view(np.uint32) * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.uint16)
     return np.where(np.isinf(best), np.uint16(EMPTY), np.where(drawn == EMPTY, np.uint16(0), drawn))
 
