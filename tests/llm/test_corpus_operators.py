@@ -231,6 +231,18 @@ def test_nearest(spark, factor, least):
     assert set(got) == set(range(0, 1500, 50)) and hits >= least * 300
 
 
+def test_nearest_ties_go_to_the_smaller_key(spark):
+    """All binary vectors of ten places: many different ones have the same score."""
+    vectors = np.random.default_rng(6).permutation(np.arange(1, 1024))[:, None] >> np.arange(10) & 1
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(vectors.astype(float).tolist())], "id long, v array<double>")
+    got = {}
+    for r in neighbours.nearest(df, "id", "v", F.col("id") % 100 == 0, 10, 1.0, shard=400).collect():
+        got.setdefault(r.query, {})[r["rank"]] = r.id
+    for q in range(0, 1023, 100):
+        order = np.lexsort((np.arange(1023), -(vectors @ vectors[q])))
+        assert [got[q][k] for k in range(1, 11)] == [i for i in order if i != q][:10]
+
+
 def test_warc_round_trip(spark):
     html = ["<p>a</p>", "<p>b é</p>", "<p>a</p>", None, "", "WARC/1.1\r\n\r\n", "x" * 300_000]
     pages = spark.createDataFrame([(i, f"http://e.org/ {i}\r\n", h) for i, h in enumerate(html)] + [(9, None, "<p>a</p>")],

@@ -99,6 +99,8 @@ def search(table: pa.Table, k: int, factor: float) -> Iterator[tuple[np.ndarray,
         points, names = points[order], names[order]
         first = np.flatnonzero(np.r_[True, (points[1:] != points[:-1]).any(axis=1)])
         copies = np.diff(np.r_[first, len(points)])
+        by_key = np.argsort(names[first])  # of equal scores the search keeps the first rows
+        first, copies = first[by_key], copies[by_key]
         queries, query_keys = vectors[asks], keys[asks]
         found = Search(points[first], queries, min(k + 1, len(first)), factor)
         q, place = np.nonzero(found.row >= 0)
