@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences, stage by stage.
 
 Each stage takes (spark, documents, data_dir) and returns the documents it keeps, with the
-columns they came with; the last one returns the places of their tokens in the sequences.
+columns they came with; the last one returns their token ids with their places in the sequences.
 Results are written between stages, so a lost executor never costs more than one of them.
 Missing texts count as empty. Rows that repeat are documents of their own until the
 near-duplicate stage leaves one of them.
@@ -47,9 +47,9 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of all documents' tokens in sequences of 4096."""
-    return packing.pack(packing.token_pieces(docs, "doc_id", "text", tokenizer_file())).withColumnRenamed(
-        "key", "doc_id")
+    """Token ids of all documents with their places in sequences of 4096."""
+    parts = packing.token_pieces(docs, "doc_id", "text", tokenizer_file(), with_ids=True)
+    return packing.pack(parts).withColumnRenamed("key", "doc_id")
 
 
 def _as_before(docs: DataFrame, rows: DataFrame, other) -> DataFrame:

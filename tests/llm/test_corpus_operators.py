@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tideline.llm import (language, mixing, neighbours, packing, passages, sharding, simhash, sketches, toxicity, warc)
 from tideline.llm.components import connected_components
 from tideline.workspace import run_folder
@@ -159,6 +160,20 @@ def test_packing(docs):
     assert max(places.values()) <= 512 and len(places) <= -(-sum(places.values()) // 512) + 1
 
 
+def test_packed_corpus_holds_its_tokens(spark, docs):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    expected = Counter((*tokenizer.encode(r.text or "", add_special_tokens=False).ids, 1) for r in docs.collect())
+    parts = {}
+    for r in corpus_pipeline.packed(spark, docs.select("doc_id", "text"), "").collect():
+        parts.setdefault(r.sequence_id, []).append((r.offset, r.ids))
+    sequences = [[i for _, ids in sorted(p) for i in ids] for p in parts.values()]
+    assert max(map(len, sequences)) <= 4096
+    assert Counter(i for s in sequences for i in s) == Counter(i for ids in expected.elements() for i in ids)
+    whole = {tuple(ids) for p in parts.values() for _, ids in p}
+    assert all(ids in whole for ids in expected if len(ids) <= 4096)
+
+
 def test_fingerprints_estimate_similarity(docs):
     rows = docs.withColumn("edited", F.concat(F.substring("text", 1, 300), F.lit(" other words here")))
     found = sketches.with_fingerprints(rows, {"text": "f", "edited": "g"}).withColumn("near", sketches.likeness("f", "g"))
