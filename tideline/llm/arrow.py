@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 import tempfile
 import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PIECE_BYTES = 2_000_000
 PACKAGE = Path(__file__).resolve().parents[1]
@@ -54,3 +56,24 @@ def pieces(batches: Iterable[pa.RecordBatch], text: str, limit: int = PIECE_BYTE
 def utf8(column: pa.Array) -> list[bytes]:
     """The texts of a column as UTF-8 bytes; empty for null."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+def map_texts(df: DataFrame, text: Column, keys: Sequence[Column], added: str,
+              function: Callable[[pa.Array], Sequence[pa.Array]]) -> DataFrame:
+    """`keys` and the columns `added` that `function` works out from each text.
+
+    The function takes a bounded block of texts (null where a text is) and returns an array for
+    each column of `added`. Keys with the name of an added column give way to it.
+    """
+    rows = df.select(F.struct(*keys).alias("keys"), text.alias("text"))
+    new = T.StructType.fromDDL(added)
+    names = ["keys", *(f"{i}" for i in range(len(new)))]
+    schema = T.StructType([rows.schema["keys"], *(T.StructField(n, f.dataType) for n, f in zip(names[1:], new))])
+
+    def mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            yield pa.RecordBatch.from_arrays([batch.column("keys"), *function(batch.column("text"))], names=names)
+
+    kept = [F.col(f"keys.`{f.name}`") for f in rows.schema["keys"].dataType if f.name not in new.names]
+    return map_batches(rows, mapped, schema).select(
+        *kept, *(F.col(n).alias(f.name) for n, f in zip(names[1:], new)))

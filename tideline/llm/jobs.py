@@ -7,14 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tideline.llm import language, mixing, neighbours, packing, passages, sharding, simhash, toxicity, warc
+from tideline.llm import (language, mixing, neighbours, packing, passages, sharding, simhash, subwords, toxicity,
+                          warc)
 from tideline.sources.tables import load
 from tideline.workspace import run_folder
 
 
-def tokenizer_file() -> str:
-    """The tokenizer's vocabulary in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def tokenizer_file(name: str = "word_bpe_49k.json") -> str:
+    """A tokenizer's vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +44,14 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(parts).withColumnRenamed("key", "doc_id")
 
 
+def tokenized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subword tokens of each document, and what they decode to, by number and digest."""
+    found = subwords.tokenized(load(spark, data_dir, "documents"), F.col("text"), [F.col("doc_id")],
+                               tokenizer_file("piece_bpe_32k.model"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the group of near-duplicates it belongs to."""
     prints = simhash.fingerprints(load(spark, data_dir, "documents"), "text", [F.col("doc_id")])

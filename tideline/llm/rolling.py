@@ -25,6 +25,19 @@ def mixed(x: np.ndarray) -> np.ndarray:
 BYTES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers start, start + 1, ... of each range, one after another."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    found = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=found[1:])
+    return found
+
+
 class Polynomial:
     """Run hashes with one odd base; the tables of its powers grow as needed."""
 
@@ -76,6 +89,24 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
+    def numbers(self) -> np.ndarray:
+        """A number for each word; equal words have the same one."""
+        letters = self.data[~SPACE[self.data]]
+        edges = np.r_[0, np.cumsum(self.ends - self.starts)]
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(self), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
+        return words.dictionary_encode().indices.to_numpy()
+
+    def joined(self, kept: np.ndarray) -> pa.Array:
+        """Each text's words for which `kept` is true, joined by single blanks."""
+        word = np.flatnonzero(kept)
+        sizes = self.ends[word] - self.starts[word] + 1
+        data = np.r_[self.data, np.uint8(32)][ranges(self.starts[word], sizes)]
+        data[np.cumsum(sizes) - 1] = 32
+        ends = np.r_[0, np.cumsum(sizes)][np.searchsorted(word, self.first)].tolist()
+        whole = data.tobytes()
+        return pa.array([whole[a:max(a, b - 1)] for a, b in zip(ends, ends[1:])], pa.binary()).cast(pa.string())
+
     def hashes(self) -> np.ndarray:
         found = [np.empty(0, np.uint64)]
         for i in range(0, len(self), BLOCK):
