@@ -131,18 +131,37 @@ def test_interval_run_picks_up_new_files(spark):
     assert raw.count() == 2 and raw.where(F.col("plan") == "p").count() == 1
 
 
+def test_readers_ignore_a_schema_that_is_being_written(spark):
+    landing, ingest = _ingest(spark, "t-half-schema")
+    _write(landing, "x/1.json", [_event("u1")], 1000)
+    ingest.run_available_now()
+    half = os.path.join(_local(ingest.paths.schema_dir), "v000900")
+    os.makedirs(os.path.join(half, "_temporary"))
+    assert [r.uuid for r in ingest.table().collect()] == ["u1"]
+    _write(landing, "x/2.json", [_event("u2", plan="p")], 2000)
+    assert ingest.run_available_now().restarts == 1
+    assert {r.uuid: r.plan for r in ingest.table().collect()} == {"u1": None, "u2": "p"}
+
+
 def test_interval_run_stays_up_after_a_new_field(spark):
     landing, ingest = _ingest(spark, "t-stays-up", query_name="stays_up")
     _write(landing, "x/1.json", [_event("u1")], 1000)
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(ingest.run_on_interval, "1 second")
-        for n, extra in [(1, {}), (2, {"plan": "p"}), (3, {})]:
-            _write(landing, f"x/{n}.json", [_event(f"u{n}", **extra)], 1000 * n)
+        try:
+            for n, extra in [(1, {}), (2, {"plan": "p"}), (3, {})]:
+                _write(landing, f"x/{n}.json", [_event(f"u{n}", **extra)], 1000 * n)
+                deadline = time.time() + 60
+                while ingest.table().count() < n and not running.done() and time.time() < deadline:
+                    time.sleep(0.5)
+        finally:  # the run never ends by itself, whatever went wrong above
             deadline = time.time() + 60
-            while ingest.table().count() < n and not running.done() and time.time() < deadline:
+            while not running.done() and time.time() < deadline:
+                for query in spark.streams.active:
+                    if query.name == "stays_up":
+                        query.stop()
                 time.sleep(0.5)
-        next(q for q in spark.streams.active if q.name == "stays_up").stop()
-        assert running.result(60).restarts == 1
+    assert running.result(60).restarts == 1
     assert {r.uuid: r.plan for r in ingest.table().collect()} == {"u1": None, "u2": "p", "u3": None}
 
 

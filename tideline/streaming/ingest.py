@@ -116,16 +116,22 @@ def column_names(fields: list[str]) -> list[str]:
     return names
 
 
+def _versions(spark: SparkSession, paths: IngestPaths) -> list[str]:
+    """Names of all versions of the saved schema, oldest first, one half-written included."""
+    return sorted(n for n in list_names(spark, paths.schema_dir) if n.startswith("v"))
+
+
 def load_schema(spark: SparkSession, paths: IngestPaths) -> SavedSchema:
-    versions = sorted(n for n in list_names(spark, paths.schema_dir) if n.startswith("v"))
-    if not versions:
-        return SavedSchema()
-    doc = read_document(spark, f"{paths.schema_dir}/{versions[-1]}")
-    return SavedSchema(doc["fields"], {k: int(v) for k, v in doc["added_in_run"].items()}, int(doc["runs"]))
+    """The newest schema saved as a whole; one that is being written does not count yet."""
+    for version in reversed(_versions(spark, paths)):
+        if path_exists(spark, f"{paths.schema_dir}/{version}/_SUCCESS"):
+            doc = read_document(spark, f"{paths.schema_dir}/{version}")
+            return SavedSchema(doc["fields"], {k: int(v) for k, v in doc["added_in_run"].items()}, int(doc["runs"]))
+    return SavedSchema()
 
 
 def save_schema(spark: SparkSession, paths: IngestPaths, schema: SavedSchema) -> None:
-    versions = sorted(n for n in list_names(spark, paths.schema_dir) if n.startswith("v"))
+    versions = _versions(spark, paths)
     nxt = int(versions[-1][1:]) + 1 if versions else 0
     write_document(spark, f"{paths.schema_dir}/v{nxt:06d}",
                    {"fields": schema.fields, "added_in_run": schema.added_in_run, "runs": schema.runs})
