@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tideline.llm import subwords
+from tideline.llm import merges, subwords
 
 
 @pytest.fixture(scope="module")
@@ -35,9 +35,9 @@ def texts(library) -> list[str]:
             + [blanks() + pick.choice(["a", "Qé", "\n", "", "1"]) + blanks() for _ in range(500)])
 
 
-@pytest.mark.parametrize("block", [1000, subwords.BLOCK])
+@pytest.mark.parametrize("block", [1000, merges.BLOCK])
 def test_same_tokens_as_the_library(path, library, block, monkeypatch):
-    monkeypatch.setattr(subwords, "BLOCK", block)
+    monkeypatch.setattr(merges, "BLOCK", block)
     made = texts(library)
     words = subwords.Subwords(path)
     ids, sizes = words.encode_texts([t.encode() for t in made])

@@ -35,7 +35,7 @@ def periodic_runs(words: Words, least: int = LEAST, times: int = TIMES) -> np.nd
     text = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
     longest = int(np.diff(words.first).max(initial=0))
     place = np.arange(len(words))
-    name = text * (len(words) + 1) + words.numbers()
+    name = text * (len(words) + 1) + words.different()[1]
     size, found = 1, [np.empty((3, 0), np.int64)]
     while len(place) and (size // 2 + 1) * times <= longest:
         order = np.argsort(name, kind="stable")

@@ -89,13 +89,21 @@ class Words:
     def __len__(self) -> int:
         return len(self.starts)
 
-    def numbers(self) -> np.ndarray:
-        """A number for each word; equal words have the same one."""
+    def cut(self, places: np.ndarray) -> None:
+        """Cuts words at these bytes, which lie inside of words or at their borders."""
+        for name in ("starts", "ends"):
+            edge = np.zeros(len(self.data) + 1, bool)
+            edge[getattr(self, name)] = edge[places] = True
+            setattr(self, name, np.flatnonzero(edge))
+        self.first = np.searchsorted(self.starts, self.offsets)
+
+    def different(self) -> tuple[pa.Array, np.ndarray]:
+        """The different words, and for each word its place among them."""
         letters = self.data[~SPACE[self.data]]
         edges = np.r_[0, np.cumsum(self.ends - self.starts)]
         words = pa.LargeBinaryArray.from_buffers(
-            pa.large_binary(), len(self), [None, pa.py_buffer(edges), pa.py_buffer(letters)])
-        return words.dictionary_encode().indices.to_numpy()
+            pa.large_binary(), len(self), [None, pa.py_buffer(edges), pa.py_buffer(letters)]).dictionary_encode()
+        return words.dictionary, words.indices.to_numpy()
 
     def joined(self, kept: np.ndarray) -> pa.Array:
         """Each text's words for which `kept` is true, joined by single blanks."""

@@ -1,9 +1,7 @@
 """Subword tokens of a SentencePiece BPE model, for all words of a block of texts at once.
 
 Such a model joins the two neighbouring symbols whose piece has the best score, the leftmost
-first, until no two can be joined. Here every word takes its next steps in the same round:
-the best pair of each word is found in flat arrays, all places of that pair are joined, and
-words without a pair drop out. Words are cut where no piece of the vocabulary holds the two
+first, until no two can be joined. `merges` does that for all words at once. Words are cut where no piece of the vocabulary holds the two
 characters on either side, so nothing could ever be joined across a cut, and each different
 word of a block is worked out once.
 
@@ -20,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tideline.llm.arrow import map_texts, utf8
-from tideline.llm.rolling import changes, ranges
+from tideline.llm import merges
+from tideline.llm.merges import Merges, in_blocks
+from tideline.llm.rolling import ranges
 
 BLANK = "▁"
-#: Bytes of a text that are worked on at a time.
-BLOCK = 1_000_000
-#: Rank of two symbols that cannot be joined.
-NEVER = np.iinfo(np.int32).max
+#: Ids decoded at a time.
+DECODED = 250_000
 
 
 class Subwords:
@@ -65,6 +63,9 @@ class Subwords:
         self.letters = np.full(0x110000, self.other, np.int32)
         #: Whether some piece holds one byte right before another.
         self.joined = np.zeros((256, 256), bool)
+        score = np.array([model.get_score(i) for i in everything])
+        rank = np.zeros(len(everything), int)
+        rank[plain] = np.unique(-score[plain], return_inverse=True)[1]
         pairs = {}
         for piece, i in pieces.items():
             if len(piece) == 1:
@@ -74,97 +75,18 @@ class Subwords:
             for cut in range(1, len(piece)):
                 left, right = pieces.get(piece[:cut]), pieces.get(piece[cut:])
                 if left is not None and right is not None:
-                    pairs[left << 32 | right] = i
+                    pairs[left, right] = int(rank[i]), i
         self.joined[:, 0x80:0xC0] = True  # a character is never cut
-        score = np.array([model.get_score(i) for i in everything])
-        order = np.unique(-score[plain], return_inverse=True)[1]
-        self.rank = np.full(len(everything) + 1, NEVER, np.int32)
-        self.rank[plain] = order
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.into = np.array([pairs[p] for p in self.pairs.tolist()], np.int32)
+        self.merges = Merges(pairs)
         #: Size of the longest piece of blanks, where the first blanks of a long run always become
         #: that piece: blanks are joined after all else, from left to right, and so many make one.
         self.blanks = 0
         blanks = {len(piece): i for piece, i in pieces.items() if not piece.strip(" ")}
         run = np.full(max(blanks, default=0), self.letters[32])
-        if {score[i] for n, i in blanks.items() if n > 1} == {score[plain].min()} and self.merged(
+        if {score[i] for n, i in blanks.items() if n > 1} == {score[plain].min()} and self.merges.merged(
                 run, np.zeros(len(run), int)).sum() == 1:
             self.blanks = len(run)
 
-    def join(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """The piece that two symbols make; `-1` for none."""
-        wanted = left.astype(np.int64) << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
-        return np.where(self.pairs[at] == wanted, self.into[at], -1)
-
-    def merged(self, symbols: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Joins the symbols of each word in place and tells which of them are left.
-
-        `word` numbers the word of each symbol, in order.
-        """
-        left_over = np.ones(len(symbols), bool)
-        at = np.arange(len(symbols))  # symbols of words that are still at work
-        into = np.full(len(at), -1, np.int32)  # what each makes with the next one
-        same = word[1:] == word[:-1]
-        into[:-1][same] = self.join(symbols[:-1][same], symbols[1:][same])
-        while len(at):
-            own = word[at]
-            heads = np.flatnonzero(changes(own))
-            sizes = np.diff(np.r_[heads, len(at)])
-            rank = self.rank[into]
-            best = np.minimum.reduceat(rank, heads)
-            going = np.repeat(best < NEVER, sizes)
-            if not going.all():
-                at, into, rank, own = at[going], into[going], rank[going], own[going]
-                best, sizes = best[best < NEVER], sizes[best < NEVER]
-                if not len(at):
-                    break
-            chosen = self.leftmost(np.flatnonzero(rank == np.repeat(best, sizes)), symbols[at], into, own)
-            symbols[at[chosen]] = into[chosen]
-            left_over[at[chosen + 1]] = False
-            keep = np.ones(len(at), bool)
-            keep[chosen + 1] = False
-            place = np.cumsum(keep) - 1
-            at, into, own = at[keep], into[keep], own[keep]
-            new = np.zeros(len(at) + 1, bool)  # the pairs that a new symbol is part of
-            new[place[chosen]] = new[place[chosen] - 1] = True
-            new = np.flatnonzero(new[:-1])
-            inside = new[new + 1 < len(at)]
-            inside = inside[own[inside] == own[inside + 1]]
-            into[new] = -1
-            into[inside] = self.join(symbols[at[inside]], symbols[at[inside + 1]])
-        return left_over
-
-    def leftmost(self, places: np.ndarray, symbols: np.ndarray, into: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Those of a word's best pairs that would be joined before any other pair is.
-
-        Of pairs that overlap every second one counts. A new symbol may make a pair that is as
-        good as this one or better with a neighbour. That pair comes next, so the word's later
-        places wait for another round.
-        """
-        several = np.zeros(len(places), bool)
-        several[1:] = word[places[1:]] == word[places[:-1]]
-        several[:-1] |= several[1:]
-        if not several.any():
-            return places
-        start = np.r_[True, np.diff(places) > 1]
-        run = np.flatnonzero(start)
-        odd = (np.arange(len(places)) - np.repeat(run, np.diff(np.r_[run, len(places)]))) % 2 == 1
-        places, several = places[~odd], several[~odd]
-        made, own = into[places], word[places]
-        better = np.zeros(len(places), bool)
-        i = np.flatnonzero(several)
-        before, after = places[i] - 1, places[i] + 2
-        # The symbol before may itself have been made by the place just before this one.
-        previous = np.where((i > 0) & (places[i - 1] == places[i] - 2), made[i - 1], symbols[before])
-        for side, pair in ((before, (previous, made[i])), (after, (made[i], symbols[np.minimum(after, len(symbols) - 1)]))):
-            there = (side >= 0) & (side < len(word))
-            there[there] = word[side[there]] == own[i[there]]
-            better[i[there]] |= self.rank[self.join(pair[0][there], pair[1][there])] <= self.rank[made[i[there]]]
-        first = changes(own)
-        seen = np.cumsum(better) - better
-        return places[seen == np.repeat(seen[first], np.diff(np.r_[np.flatnonzero(first), len(places)]))]
-
     def cuts(self, data: np.ndarray, heads: np.ndarray) -> np.ndarray:
         """Whether a word starts at each byte of texts that start at `heads`.
 
@@ -206,7 +128,7 @@ class Subwords:
         begins = np.flatnonzero((data & 0xC0) != 0x80)  # first byte of each character
         word = np.searchsorted(edges - edges[0], begins, side="right") - 1
         symbols = self.letters[codes]
-        kept = self.merged(symbols, word)
+        kept = self.merges.merged(symbols, word)
         symbols, begins, word = symbols[kept], begins[kept], word[kept]
         unknown = symbols == self.other
         sizes = np.ones(len(symbols), np.int64)
@@ -219,34 +141,27 @@ class Subwords:
     def encode_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of whole texts with their begin and end, and how many each text has."""
         texts = [b" " + t.replace(BLANK.encode(), b" ") if t else t for t in texts]
-        blocks = [(i, block) for i, text in enumerate(texts) for block in self.blocks(text)]
-        found, sizes = [np.empty(0, np.int32)], np.zeros(len(texts), np.int64)
-        ends = np.cumsum([len(block) for _, block in blocks])
-        for group in np.split(np.arange(len(blocks)), np.flatnonzero(np.diff(ends // (2 * BLOCK))) + 1):
-            rows, group = [blocks[i][0] for i in group], [blocks[i][1] for i in group]
-            ids, n = self.encode(np.frombuffer(b"".join(group), np.uint8), np.cumsum([0, *map(len, group)]))
-            found.append(ids)
-            np.add.at(sizes, rows, n)
+        found, sizes = in_blocks(texts, self.blocks, self.encode)
         ends = np.cumsum(sizes + 2)
         ids = np.empty(ends[-1], np.int32)
         ids[ends - 1], ids[ends - sizes - 2] = self.end, self.begin
-        ids[ranges(ends - sizes - 1, sizes)] = np.concatenate(found)
+        ids[ranges(ends - sizes - 1, sizes)] = found
         return ids, sizes + 2
 
     def decode(self, ids: np.ndarray) -> bytes:
         """What the ids of one text stand for: the pieces without the blank in front of the text."""
         found = [self.surface[ranges(self.starts[part], self.sizes[part])].tobytes()
-                 for part in (ids[i:i + BLOCK // 4] for i in range(0, len(ids), BLOCK // 4))]
+                 for part in (ids[i:i + DECODED] for i in range(0, len(ids), DECODED))]
         return b"".join(found).removeprefix(b" ")
 
     def blocks(self, text: bytes) -> Iterator[bytes]:
         """A text in blocks that end where a word does; most texts are one block."""
-        data, start, size = np.frombuffer(text, np.uint8), 0, BLOCK
+        data, start, size = np.frombuffer(text, np.uint8), 0, merges.BLOCK
         while len(text) - start > size:
             last = int(np.flatnonzero(self.cuts(data[start:start + size], np.zeros(1, int)))[-1])
             if last:
                 yield text[start:start + last]
-                start, size = start + last, BLOCK
+                start, size = start + last, merges.BLOCK
             else:
                 size *= 2
         yield text[start:]
