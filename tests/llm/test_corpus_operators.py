@@ -231,7 +231,7 @@ def test_toxicity_sample_is_bounded_in_words(spark):
     """Made-up texts: 20 of 10 words and 20 of 1000, of which three fit."""
     rows = [(i, "word " * (10, 1000)[i % 2], "aa", i % 3 % 2) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, text string, lang string, toxic int")
-    sizes = lambda **most: Counter(len(w.as_py()) // 16 for w in toxicity.sample(
+    sizes = lambda **most: Counter(len(w.as_py()) // 8 for w in toxicity.sample(
         df, "text", df, "id", "toxic", "lang", **most)["words"])
     assert sizes(most_words=3500) == {10: 20, 1000: 3}
     assert sizes() == {10: 20, 1000: 20}

@@ -43,7 +43,9 @@ def place(dealt: DataFrame, starts: DataFrame) -> DataFrame:
               .rowsBetween(Window.unboundedPreceding, 0))
     rows = dealt.withColumn("before", F.sum("value").over(inside) - F.col("value")).alias("r")
     s = starts.alias("s")
-    same = F.col("r.part").eqNullSafe(F.col("s.part")) & (F.col("r.slice") == F.col("s.slice"))
+    # A plain comparison keeps the rows partitioned as they are.
+    part = F.col("r.part").eqNullSafe(F.col("s.part")) if dealt.schema["part"].nullable else F.col("r.part") == F.col("s.part")
+    same = part & (F.col("r.slice") == F.col("s.slice"))
     extra = [F.col(f"s.`{c}`") for c in starts.columns if c not in ("part", "slice", "start")]
     return rows.join(s, same).select("r.row", "r.part", "r.value",
                                      (F.col("r.before") + F.col("s.start")).alias("before"), *extra)

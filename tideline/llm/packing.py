@@ -239,7 +239,9 @@ def pack(parts: DataFrame, sequence: int = SEQUENCE,
     parts = parts.checkpoint()
     counts = {r["length"]: r["n"] for r in parts.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = spark.createDataFrame(plan(counts, sequence), PLAN).alias("p")
-    dealt = deal(parts, [F.col("key"), F.col("piece"), F.col("ids_crc32")], F.lit(1), F.col("length"))
+    # A length that cannot be null lets the ranking and its join share one shuffle of the pieces.
+    length = F.coalesce("length", F.lit(0).cast("long"))
+    dealt = deal(parts, [F.col("key"), F.col("piece"), F.col("ids_crc32")], F.lit(1), length)
     ranked = place(dealt, slice_starts(dealt)).alias("r")
     within = F.col("before") - F.col("first_rank")
     there = (F.col("part") == F.col("p.length")) & F.col("before").between(F.col("first_rank"), F.col("last_rank"))
