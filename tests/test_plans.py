@@ -8,7 +8,7 @@ import inspect
 import pytest
 
 WRITES = {"expect_or_drop_uuid", "expect_warn_rules", "expect_or_fail_check", "log_snapshot_table",
-          "dialer_typed_schemas"}
+          "dialer_typed_schemas", "person_identity", "failure_impact"}
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tideline.operators import runlog
+from tideline.operators import impact, runlog
 from tideline.operators.tables import snapshot_table
 from tideline.sources.tables import load
 from tideline.workspace import workspace
@@ -91,6 +91,11 @@ def dataset_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return runlog.dataset_freshness(_log(spark, data_dir))
 
 
+def failure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dataset downstream of each failed one, and when the failed one was written again."""
+    return impact.failure_impact(_log(spark, data_dir))
+
+
 def log_snapshot_table(spark: SparkSession, data_dir: str,
                        table: str = "pipeline_log_snapshot") -> DataFrame:
     """Replace `table` with a point-in-time copy of the run log and read it back."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.clean import TIME_FIELDS, clean_columns
-from tideline.operators import quality, reports
+from tideline.operators import identity, quality, reports
 from tideline.sources.tables import clean_events as _clean_events
 from tideline.sources.tables import clean_table, load, load_lines, parsed_events, raw_events
 
@@ -254,3 +254,8 @@ def campaign_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per first-touch campaign source and medium: users and those scheduling a visit within 7 days."""
     cols = ["id_user", "ts_event", "uuid", "event_type", "up_utm_source", "up_utm_medium"]
     return reports.campaign_conversion(clean_table(_lines(spark, data_dir), cols))
+
+
+def person_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device, user and tracking ids with the person that they belong to."""
+    return identity.person_identity(clean_table(_lines(spark, data_dir), identity.ID_COLUMNS.values()))
