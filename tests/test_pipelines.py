@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tideline.operators import reconcile, runlog
+from tideline.operators.quality import BrokenRule, Rule
 from tideline.operators.tables import table_metadata
 from tideline.streaming.dialer import FolderIngest, ingest_many, load_summary
+from tideline.streaming.ingest import read_raw
 from tideline.streaming.runlog import RunLog
 from tideline.streaming.silver import PipelinePaths, bronze_silver, read_clean
 from tideline.streaming.slices import listed_slices
@@ -135,3 +137,36 @@ def test_many_new_fields_cost_one_restart(spark):
     assert ingest.run_available_now().restarts == 1
     table = ingest.table()
     assert table.count() == 10 and "junk" not in table.columns and {f"new{i}" for i in range(8)} <= set(table.columns)
+
+
+def test_own_rules(spark):
+    base = _local(run_folder(spark, "t-own-rules"))
+    paths = PipelinePaths(os.path.join(base, "landing"), f"{base}/pipe")
+    _write(paths.source, "a/1.json", [_event("u1"), _event("u1"), _event(None), "{bad", _event("u2", app="8")], 1000)
+    uuid, app = Rule("valid_uuid", "uuid IS NOT NULL", "drop"), Rule("one_app", "id_app = '7'", "fail")
+    names = {"bronze_name": "o_bronze", "silver_name": "o_silver"}
+
+    def results(update):
+        events = runlog.events_of_type(RunLog(spark, paths.log, "x").read(), "flow_progress")
+        rows = runlog.expectations(events.where(F.col("origin.update_id") == update)).collect()
+        return {(r.dataset, r.expectation): (r.passed, r.failed) for r in rows}
+
+    with pytest.raises(BrokenRule, match="one_app"):
+        bronze_silver(spark, paths, bronze_rules=[uuid], silver_rules=[app, Rule("known", "id_user IS NOT NULL")], **names)
+    assert read_raw(spark, paths.bronze).count() == 3 and read_clean(spark, paths.silver.table).count() == 0
+    log = RunLog(spark, paths.log, "x").read()
+    failed = runlog.flow_failures(log).first()
+    assert failed.flow_name == "o_silver" and "one_app" in failed.error_message
+    assert results(failed.update_id) == {
+        ("o_bronze", "valid_uuid"): (3, 2), ("o_silver", "one_app"): (2, 1), ("o_silver", "known"): (0, 3)}
+
+    # The same rows load once the rule only drops; a broken rule on the first hop stops that one.
+    update = bronze_silver(spark, paths, bronze_rules=[uuid], silver_rules=[Rule("one_app", "id_app = '7'", "drop")], **names)
+    assert results(update) == {("o_silver", "one_app"): (2, 1)} and read_clean(spark, paths.silver.table).count() == 2
+    _write(paths.source, "a/2.json", [_event("u3"), _event(None)], 2000)
+    for _ in range(2):
+        with pytest.raises(BrokenRule, match="valid_uuid"):
+            bronze_silver(spark, paths, bronze_rules=[Rule("valid_uuid", "uuid IS NOT NULL", "fail")], **names)
+        assert read_raw(spark, paths.bronze).count() == 3
+    with pytest.raises(ValueError):
+        Rule("x", "true", "ignore")

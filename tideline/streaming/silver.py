@@ -4,30 +4,34 @@ The clean stream reads the raw table's committed files as a Parquet file stream,
 the clean projection (no deduplication) and appends to a Parquet table partitioned by
 `id_app` and `event_type`, with its own checkpoint: each raw row becomes clean once.
 
-`bronze_silver` is the two-hop pipeline: landing files -> bronze (rule valid_uuid drops
-rows without a uuid and is counted) -> silver. Both tables are published in the catalog
-with a comment and a quality tier, and every hop writes its definition and per-batch
-progress (rows written, rule counts) to the pipeline's run log.
+`bronze_silver` is the two-hop pipeline: landing files -> bronze -> silver, each hop under
+quality rules of the caller's choice (by default, bronze drops rows without a uuid). Every rule
+is counted over all rows that reach its hop, before any is dropped. Both tables are published
+in the catalog with a comment and a quality tier, and every hop writes its definition and
+per-batch progress (rows written, rule counts) to the pipeline's run log.
 """
 
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tideline.functions.clean import CLEAN_COLUMNS, clean
-from tideline.operators.quality import holds
+from tideline.operators.quality import BrokenRule, Rule, expectation_results, rule_counts, under_rules
 from tideline.operators.tables import publish_table
 from tideline.sources.files import path_exists
-from tideline.streaming.ingest import IngestPaths, RawIngest, load_schema, read_raw
+from tideline.streaming.ingest import IngestPaths, RawIngest, load_schema, raw_rows, read_raw
 from tideline.streaming.progress import ProgressRecorder
 from tideline.streaming.runlog import RunLog
 
 SILVER_PARTITIONS = ["id_app", "event_type"]
+BRONZE_RULES = (Rule("valid_uuid", "uuid IS NOT NULL", "drop"),)
 
 
 def clean_schema(spark: SparkSession) -> T.StructType:
@@ -59,13 +63,14 @@ class SilverPaths:
 
 
 def run_clean_stream(spark: SparkSession, raw: IngestPaths, silver: SilverPaths,
-                     query_name: str = "silver_from_bronze") -> list[dict]:
-    """Append the clean form of raw rows not seen before; returns per-batch progress."""
+                     query_name: str = "silver_from_bronze", rules: Sequence[Rule] = ()) -> list[dict]:
+    """Append the clean form of raw rows not seen before, under `rules`; returns per-batch progress."""
     recorder = ProgressRecorder({query_name}, metric_name=query_name)
     spark.streams.addListener(recorder)
     try:
-        rows = clean_stream(spark, raw).observe(query_name, F.count(F.lit(1)).alias("rows"))
-        q = (rows.writeStream.format("parquet").partitionBy(*SILVER_PARTITIONS)
+        counts = [F.count(F.lit(1)).alias("rows"), *(c.alias(n) for n, c in rule_counts(rules).items())]
+        rows = clean_stream(spark, raw).observe(query_name, *counts)
+        q = (under_rules(rows, rules).writeStream.format("parquet").partitionBy(*SILVER_PARTITIONS)
              .option("checkpointLocation", silver.checkpoint).queryName(query_name)
              .trigger(availableNow=True).start(silver.table))
         q.awaitTermination()
@@ -95,35 +100,73 @@ class PipelinePaths:
         return f"{self.root}/system/events"
 
 
+def check_rules(rows: DataFrame, rules: Sequence[Rule], dataset: str, checkpoint: str) -> None:
+    """Raises `BrokenRule` if new rows of the stream `rows` break a `fail` rule.
+
+    The stream has a checkpoint of its own, on which a check that fails leaves no mark: the same
+    rows are checked again next time. Without `fail` rules nothing is read.
+    """
+    if not any(r.action == "fail" for r in rules):
+        return
+    broken: list[BrokenRule] = []
+
+    def count(batch: DataFrame, _: int) -> None:
+        found = expectation_results(rules, dataset, batch.agg(*(c.alias(n) for n, c in rule_counts(rules).items())).first().asDict())
+        names = [r.name for r, x in zip(rules, found) if r.action == "fail" and x["failed_records"]]
+        if names:
+            broken.append(BrokenRule(names, found))
+            raise broken[0]
+
+    query = (rows.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+    try:
+        query.awaitTermination()
+    except StreamingQueryException:
+        if not broken:
+            raise
+    if broken:
+        raise broken[0]
+
+
 def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str = "tracking_events",
                   bronze_name: str = "tracking_bronze", silver_name: str = "tracking_silver",
-                  max_files_per_trigger: int | None = None) -> str:
-    """Run both hops once over whatever is new; returns the update id written to the log."""
+                  max_files_per_trigger: int | None = None, bronze_rules: Sequence[Rule] = BRONZE_RULES,
+                  silver_rules: Sequence[Rule] = ()) -> str:
+    """Run both hops once over whatever is new; returns the update id written to the log.
+
+    `bronze_rules` see the raw columns, lines that are not one JSON object included, and
+    `silver_rules` the clean ones. A hop with a `fail` rule first counts all its rules over everything
+    new, and if that rule is broken it ends with a `BrokenRule` error before it writes. The counts
+    are in the run log in any case.
+    """
     log = RunLog(spark, paths.log, pipeline_name)
     update = log.begin_update()
     log.flow_definition(update, bronze_name, [])
     log.flow_definition(update, silver_name, [bronze_name])
     log.flush()
 
-    rule = holds(F.col("uuid").isNotNull())
+    def record(name: str, rules: Sequence[Rule], batches: list[dict]) -> None:
+        for b in batches:
+            counts = json.loads(b["metrics"]).get(name, {})
+            kept, rows = int(counts.get("kept") or 0), int(b["observed_rows"] or 0)
+            log.flow_progress(update, name, name, kept, dropped=rows - kept if rules else None, at=b["started_at"],
+                              expectations=expectation_results(rules, name, counts) if rules else None)
+        log.flush()
+
     bronze = RawIngest(spark, paths.bronze, max_files_per_trigger=max_files_per_trigger,
-                       query_name=bronze_name, transform=lambda rows: rows.where(rule),
-                       metrics={"passed": F.count_if(rule), "failed": F.count_if(~rule)})
+                       query_name=bronze_name, transform=lambda rows: under_rules(rows, bronze_rules),
+                       metrics=rule_counts(bronze_rules))
     with log.failures(update, bronze_name):
+        text = spark.readStream.format("text").option("recursiveFileLookup", "true").load(paths.source)
+        check_rules(raw_rows(text, bronze.prepare().fields, guard=False), bronze_rules, bronze_name,
+                    f"{paths.root}/checkpoints/bronze_rules")
         result = bronze.run_available_now()
-    for b in result.batches:
-        m = json.loads(b["metrics"]).get(bronze_name, {})
-        passed, failed = int(m.get("passed", 0)), int(m.get("failed", 0))
-        log.flow_progress(update, bronze_name, bronze_name, passed, dropped=failed,
-                          expectations=[{"name": "valid_uuid", "dataset": bronze_name,
-                                         "passed_records": passed, "failed_records": failed}],
-                          at=b["started_at"])
-    log.flush()
+    record(bronze_name, bronze_rules, result.batches)
 
     with log.failures(update, silver_name):
-        cleaned = run_clean_stream(spark, paths.bronze, paths.silver, query_name=silver_name)
-    for b in cleaned:
-        log.flow_progress(update, silver_name, silver_name, int(b["observed_rows"] or 0), at=b["started_at"])
+        check_rules(clean_stream(spark, paths.bronze), silver_rules, silver_name, f"{paths.root}/checkpoints/silver_rules")
+        cleaned = run_clean_stream(spark, paths.bronze, paths.silver, query_name=silver_name, rules=silver_rules)
+    record(silver_name, silver_rules, cleaned)
     log.update_progress(update, "COMPLETED")
     log.flush()
 
