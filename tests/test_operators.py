@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tideline.functions.clean import utc_date
 from tideline.operators import quality
+from tideline.operators.reconcile import column_differences
 from tideline.operators.runlog import load_history
 from tideline.operators.tables import (
     append_commit, compact, file_stats, insert_only_rows, merge_insert_only, publish_table, read_commits,
@@ -140,3 +141,15 @@ def test_a_large_null_partition_compacts_into_several_files(spark):
     dst = spark.read.parquet(f"{base}/dst")
     files = {r.p: r.files for r in file_stats(dst, ["p"]).collect()}
     assert files["a"] == 1 and files[None] > 3 and dst.select("v").distinct().count() == 200_000
+
+
+def test_column_differences(spark):
+    schema = "id string, n int, `a b` string, bag string"
+    current = spark.createDataFrame([("1", 1, "x", '{"k": 1, "l": [2]}'), ("2", None, "x", None), ("3", 3, None, "cut {"),
+                                     ("4", 4, "x", '{"k": 1}'), ("gone", 5, "x", None)], schema)
+    new = spark.createDataFrame([("1", 1, "x ", '{"l":[2],"k":1}'), ("2", 2, "x", None), ("3", None, None, "cut {"),
+                                 ("4", 4, "x", '{"k": "1"}'), ("new", 5, "x", None), ("newer", 5, "x", None)], schema)
+    got = {r.column_name: tuple(r)[1:] for r in column_differences(current, new, "id", ["bag"]).collect()}
+    assert got == {"id": (1, 2, 4, 0, 0, 0), "n": (1, 2, 2, 1, 1, 0), "a b": (1, 2, 3, 0, 0, 1), "bag": (1, 2, 3, 0, 0, 1)}
+    nothing = column_differences(current.where("false"), new.where("false"), "id").collect()
+    assert [tuple(r)[1:] for r in nothing] == [(0,) * 6] * 4

@@ -39,8 +39,9 @@ RENAMED = {
     "session_id": "id_session",
 }
 
-# The clean table writes these two as constant text, not as the fields' values.
+# The clean table writes these two fields' names as constant text, not their values.
 CONSTANT_IDS = {"$schema": "id_schema", "$insert_id": "id_inserted"}
+CONSTANT_TEXT = {"id_schema": "$schema", "id_inserted": "$insert_id"}
 
 # Clean timestamp column of each raw time field.
 TIME_FIELDS = {
@@ -168,8 +169,8 @@ def clean_columns(columns: Iterable[str] | None = None) -> list[Column]:
     for name, raws in CLEAN_SPEC:
         if name not in wanted:
             continue
-        if name in CONSTANT_IDS.values():
-            expr = F.lit("$" + ("schema" if name == "id_schema" else "insert_id"))
+        if name in CONSTANT_TEXT:
+            expr = F.lit(CONSTANT_TEXT[name])
         elif name.startswith("up_utm_"):
             expr = utm_value(uri, name[len("up_utm_"):])
         elif name == "ep_house_id":

@@ -366,6 +366,23 @@ SELECT {_DAY} AS event_date, id_app, event_type, CAST(count(*) AS BIGINT) AS row
 FROM ({_CLEAN}) GROUP BY 1, 2, 3
 """
 
+SLICE_VOLUME_WATCH_SQL = f"""
+WITH received AS (
+  SELECT id_app, event_type, CAST(timezone('UTC', ts_server_uploaded) AS DATE) AS day, count(DISTINCT uuid) AS events
+  FROM ({_CLEAN_TABLE})
+  WHERE id_app IS NOT NULL AND event_type IS NOT NULL AND ts_server_uploaded IS NOT NULL GROUP BY 1, 2, 3),
+daily AS (
+  SELECT pair.id_app, pair.event_type, calendar.day, coalesce(received.events, 0) AS events
+  FROM (SELECT id_app, event_type, min(day) AS first FROM received GROUP BY 1, 2) pair
+  JOIN (SELECT DISTINCT day FROM received) calendar ON calendar.day >= pair.first
+  LEFT JOIN received ON received.id_app = pair.id_app AND received.event_type = pair.event_type
+                    AND received.day = calendar.day)
+SELECT id_app, event_type, day AS upload_date, CAST(events AS BIGINT) AS events, expected,
+       events / nullif(expected, 0) AS ratio
+FROM (SELECT *, median(events) OVER (PARTITION BY id_app, event_type ORDER BY day
+                                     ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING) AS expected FROM daily)
+"""
+
 LATE_EVENTS_REPORT_SQL = f"""
 SELECT id_app, CAST(timezone('UTC', ts_server_uploaded) AS DATE) AS upload_date, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE late_s > 3600) AS BIGINT) AS late_1h,
@@ -635,6 +652,7 @@ REFERENCE_SQL = {
     "bad_timestamp_report": BAD_TIMESTAMP_REPORT_SQL,
     "avg_daily_rows": AVG_DAILY_ROWS_SQL,
     "daily_events_by_slice": DAILY_EVENTS_BY_SLICE_SQL,
+    "slice_volume_watch": SLICE_VOLUME_WATCH_SQL,
     "late_events_report": LATE_EVENTS_REPORT_SQL,
     "utm_campaign_report": UTM_CAMPAIGN_REPORT_SQL,
     "device_activity": DEVICE_ACTIVITY_SQL,

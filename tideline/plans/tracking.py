@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tideline.functions.clean import TIME_FIELDS, clean_columns
-from tideline.operators import identity, quality, reports
+from tideline.operators import identity, quality, reports, volumes
 from tideline.sources.tables import clean_events as _clean_events
 from tideline.sources.tables import clean_table, load, load_lines, parsed_events, raw_events
 
@@ -208,7 +208,10 @@ def events_by_country_platform(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.events_by_country_platform(clean_table(_lines(spark, data_dir), cols))
 
 
-
+def slice_volume_watch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per application, event type and upload day, against the usual volume of the days before."""
+    cols = ["id_app", "event_type", "uuid", "ts_server_uploaded"]
+    return volumes.slice_volume_watch(clean_table(_lines(spark, data_dir), cols))
 
 
 def expect_or_fail_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,6 +16,9 @@ How it runs:
   schema lacks; such a batch fails before it commits, the keys are added to the saved
   schema and the stream restarts on the same checkpoint, so the batch is redone with the
   new columns. Rows loaded earlier read NULL in them.
+* With `target_file_bytes`, each increment's rows are brought together by partition before
+  they are written, so a partition gets one file per increment and more only for its size
+  (`tideline.streaming.sizing`). This is for loading a backlog in few large increments.
 * Progress of every batch (input rows as counted after dropping blank lines, duration)
   is recorded by a `ProgressRecorder` and appended to `<checkpoint>/progress`.
 """
@@ -36,6 +39,7 @@ from tideline.functions.json_lines import column_name, is_blank, object_fields,
 from tideline.operators.tables import quote
 from tideline.sources.files import list_names, path_exists, read_document, write_document
 from tideline.streaming.progress import ProgressRecorder
+from tideline.streaming.sizing import gathered_by_partition, prepare_file_counts
 
 PARTITION_COLUMNS = ["app", "event_type"]
 FILE_COLUMN = "input_file_name"
@@ -59,6 +63,10 @@ class IngestPaths:
     def stream_dir(self) -> str:
         return f"{self.checkpoint.rstrip('/')}/stream"
 
+    @property
+    def file_counts_dir(self) -> str:
+        return f"{self.checkpoint.rstrip('/')}/file_counts"
+
     @property
     def progress_dir(self) -> str:
         return f"{self.checkpoint.rstrip('/')}/progress"
@@ -205,14 +213,17 @@ class RawIngest:
     `metrics` are extra aggregates observed on every batch's parsed rows, next to `rows`;
     `transform` then may add steps before the write (for example a rule that drops rows).
     With `fixed_fields` the schema is given, nothing is inferred, and keys outside it are
-    ignored instead of widening the table.
+    ignored instead of widening the table. With `target_file_bytes` an increment leaves one
+    file per partition that it brings rows, plus one for every so many bytes.
     """
 
     def __init__(self, spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = 1,
                  query_name: str = "raw_events_ingest", partition_columns=PARTITION_COLUMNS,
                  transform: Callable[[DataFrame], DataFrame] | None = None,
-                 metrics: Mapping[str, Column] | None = None, fixed_fields: list[str] | None = None):
+                 metrics: Mapping[str, Column] | None = None, fixed_fields: list[str] | None = None,
+                 target_file_bytes: int | None = None):
         self.spark = spark
+        self.target_file_bytes = target_file_bytes
         self.fixed_fields = None if fixed_fields is None else ordered_fields(fixed_fields)
         self.paths = paths
         self.max_files = max_files_per_trigger
@@ -256,6 +267,8 @@ class RawIngest:
         rows = rows.observe(self.query_name, *observed)
         if self.transform is not None:
             rows = self.transform(rows)
+        if self.target_file_bytes:
+            rows = gathered_by_partition(rows, self.partition_columns, self.paths.file_counts_dir)
         writer = (rows.writeStream.format("parquet").partitionBy(*self.partition_columns)
                   .option("checkpointLocation", self.paths.stream_dir).queryName(self.query_name)
                   .trigger(**trigger))
@@ -263,6 +276,9 @@ class RawIngest:
 
     def _begin_run(self) -> int:
         self.prepare()
+        if self.target_file_bytes:
+            prepare_file_counts(self.spark, self.paths.source, self.partition_columns,
+                                self.paths.file_counts_dir, self.target_file_bytes, self.max_files)
         schema = load_schema(self.spark, self.paths)
         schema.runs += 1
         save_schema(self.spark, self.paths, schema)
