@@ -10,7 +10,8 @@ from tideline.operators import quality
 from tideline.operators.reconcile import column_differences
 from tideline.operators.runlog import load_history
 from tideline.operators.tables import (
-    append_commit, compact, file_stats, insert_only_rows, merge_insert_only, publish_table, read_commits,
+    append_commit, compact, compact_published, file_stats, insert_only_rows, merge_insert_only, publish_table,
+    read_commits, table_metadata,
 )
 from tideline.workspace import run_folder
 
@@ -87,6 +88,20 @@ def test_published_table_follows_its_data(spark):
     assert [(r.id, r.plan, r.p) for r in spark.table("follows_data").collect()] == [(2, "x", "a")]
 
 
+def test_compacting_a_published_table_moves_its_name(spark):
+    base = run_folder(spark, "test-move")
+    rows = spark.range(60).selectExpr("id", "if(id % 3 = 0, null, concat('p', id % 3)) AS p")
+    rows.repartition(6).write.partitionBy("p").parquet(f"{base}/old")
+    publish_table(spark, "moves", rows.schema, f"{base}/old", ["p"], "Today's \\ rows", "silver")
+    before = sorted(map(str, spark.table("moves").collect()))
+    compact_published(spark, "moves", f"{base}/new")
+    assert sorted(map(str, spark.table("moves").collect())) == before and len(before) == 60
+    assert {r.files for r in file_stats(spark.table("moves"), ["p"]).collect()} == {1}
+    about = table_metadata(spark, "moves")
+    assert (about["comment"], about["quality"], about["partition_columns"]) == ("Today's \\ rows", "silver", ["p"])
+    assert f"{base}/new".removeprefix("file:") in about["definition"]
+
+
 def test_days_of_far_dates(spark):
     ends = spark.sql("SELECT timestamp'9999-12-31 23:59:59.999999' AS t UNION ALL SELECT timestamp'1969-12-31 23:59:59.999999'")
     assert sorted(str(r[0]) for r in ends.select(utc_date(F.col("t"))).collect()) == ["1969-12-31", "9999-12-31"]

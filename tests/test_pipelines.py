@@ -170,3 +170,32 @@ def test_own_rules(spark):
         assert read_raw(spark, paths.bronze).count() == 3
     with pytest.raises(ValueError):
         Rule("x", "true", "ignore")
+
+
+def test_a_new_must_hold_rule_judges_new_rows_only(spark):
+    base = _local(run_folder(spark, "t-recovery"))
+    landing = os.path.join(base, "landing")
+    paths = PipelinePaths(landing, f"{base}/pipe")
+    names = {"bronze_name": "r_bronze", "silver_name": "r_silver"}
+
+    def load(action):
+        bronze_silver(spark, paths, silver_rules=[Rule("one_app", "id_app = '7'", action)], **names)
+
+    def rows():
+        return read_raw(spark, paths.bronze).count(), read_clean(spark, paths.silver.table).count()
+
+    _write(landing, "a/1.json", [_event("u1"), _event("u2", app="8")], 1000)
+    load("warn")
+    _write(landing, "a/2.json", [_event("u3")], 2000)
+    load("fail")
+    assert rows() == (3, 3)
+    _write(landing, "a/3.json", [_event("u4"), _event("u5", app="8")], 3000)
+    for _ in range(2):
+        with pytest.raises(BrokenRule, match="one_app"):
+            load("fail")
+        assert rows() == (5, 3)
+    load("warn")
+    assert rows() == (5, 5)
+    assert sorted(r.uuid for r in read_clean(spark, paths.silver.table).collect()) == ["u1", "u2", "u3", "u4", "u5"]
+    states = runlog.update_durations(RunLog(spark, paths.log, "x").read()).orderBy("created_at").collect()
+    assert [r.final_state for r in states] == ["COMPLETED", "COMPLETED", "FAILED", "FAILED", "COMPLETED"]

@@ -86,10 +86,11 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
             return
         spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
     cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+    text = comment.replace("\\", "\\\\").replace("'", "\\'")
     parts = f"PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
     placeholder = f"{location.rstrip('/')}/_declared"
     spark.sql(f"""CREATE TABLE {quote(table)} ({cols}) USING parquet
-                  {parts} COMMENT '{comment.replace("'", "")}'
+                  {parts} COMMENT '{text}'
                   TBLPROPERTIES ('quality' = '{quality}') LOCATION '{placeholder}'""")
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
     if not partition_cols:
@@ -150,6 +151,21 @@ def compact(df: DataFrame, partition_cols: list[str], destination: str,
     out.write.mode("errorifexists").partitionBy(*partition_cols).parquet(destination)
 
 
+def compact_published(spark: SparkSession, table: str, destination: str,
+                      target_file_bytes: int = 128 * 1024 * 1024) -> None:
+    """Compact a published table into `destination`, a new folder, and have its name read from there.
+
+    Readers by name see the old files until the new ones are complete. Columns, comment, quality tier
+    and partitioning stay. The old folder is left as it is, so a stream that loads into it can go on;
+    publishing the table again after such a load has the name follow the stream's folder.
+    """
+    about = table_metadata(spark, table)
+    rows = spark.table(quote(table))
+    compact(rows, about["partition_columns"], destination, target_file_bytes)
+    publish_table(spark, table, rows.schema, destination, about["partition_columns"], about["comment"], about["quality"])
+    spark.catalog.refreshTable(quote(table))
+
+
 def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list[str],
                      null_safe: bool = False) -> DataFrame:
     """Source rows whose key is absent from `target_keys`; the source is not deduplicated.

@@ -100,17 +100,23 @@ class PipelinePaths:
         return f"{self.root}/system/events"
 
 
+def _must_hold(rules: Sequence[Rule]) -> bool:
+    return any(r.action == "fail" for r in rules)
+
+
 def check_rules(rows: DataFrame, rules: Sequence[Rule], dataset: str, checkpoint: str) -> None:
     """Raises `BrokenRule` if new rows of the stream `rows` break a `fail` rule.
 
     The stream has a checkpoint of its own, on which a check that fails leaves no mark: the same
-    rows are checked again next time. Without `fail` rules nothing is read.
+    rows are checked again next time. Without `fail` rules the rows are not read, only marked as
+    seen, so a rule that must hold from the next run on is not held against them.
     """
-    if not any(r.action == "fail" for r in rules):
-        return
+    must_hold = _must_hold(rules)
     broken: list[BrokenRule] = []
 
     def count(batch: DataFrame, _: int) -> None:
+        if not must_hold:
+            return
         found = expectation_results(rules, dataset, batch.agg(*(c.alias(n) for n, c in rule_counts(rules).items())).first().asDict())
         names = [r.name for r, x in zip(rules, found) if r.action == "fail" and x["failed_records"]]
         if names:
@@ -137,7 +143,8 @@ def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str
     `bronze_rules` see the raw columns, lines that are not one JSON object included, and
     `silver_rules` the clean ones. A hop with a `fail` rule first counts all its rules over everything
     new, and if that rule is broken it ends with a `BrokenRule` error before it writes. The counts
-    are in the run log in any case.
+    are in the run log in any case. The next run, under the same or other rules, goes on from what the
+    tables hold: rows loaded before are not judged again, and those that stopped the hop are still new.
     """
     log = RunLog(spark, paths.log, pipeline_name)
     update = log.begin_update()
@@ -163,9 +170,15 @@ def bronze_silver(spark: SparkSession, paths: PipelinePaths, pipeline_name: str
         result = bronze.run_available_now()
     record(bronze_name, bronze_rules, result.batches)
 
-    with log.failures(update, silver_name):
+    def check_silver() -> None:
         check_rules(clean_stream(spark, paths.bronze), silver_rules, silver_name, f"{paths.root}/checkpoints/silver_rules")
+
+    with log.failures(update, silver_name):
+        if _must_hold(silver_rules):
+            check_silver()
         cleaned = run_clean_stream(spark, paths.bronze, paths.silver, query_name=silver_name, rules=silver_rules)
+        if not _must_hold(silver_rules):
+            check_silver()  # marks the rows only once they are loaded: until then a new rule may concern them
     record(silver_name, silver_rules, cleaned)
     log.update_progress(update, "COMPLETED")
     log.flush()
