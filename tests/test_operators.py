@@ -86,6 +86,10 @@ def test_published_table_follows_its_data(spark):
     for schema, folder in ((old, "old"), (new, "new")):
         publish_table(spark, "follows_data", spark.createDataFrame([], schema).schema, f"{base}/{folder}", ["p"], "c", "raw")
     assert [(r.id, r.plan, r.p) for r in spark.table("follows_data").collect()] == [(2, "x", "a")]
+    more = spark.createDataFrame([(3, "y", "b")], new)
+    more.write.mode("append").partitionBy("p").parquet(f"{base}/new")
+    publish_table(spark, "follows_data", more.schema, f"{base}/new", ["p"], "c", "raw")
+    assert sorted(r.id for r in spark.table("follows_data").collect()) == [2, 3]
 
 
 def test_compacting_a_published_table_moves_its_name(spark):

@@ -72,34 +72,42 @@ def publish_table(spark: SparkSession, table: str, schema: T.StructType, locatio
     The table is declared on an empty, hidden folder inside `location` and then pointed
     at `location`, so the declared columns and partitioning are kept even when the folder
     already holds data. The catalog then answers SHOW CREATE TABLE and DESCRIBE. A table
-    that lacks columns or points elsewhere is declared anew.
+    that lacks columns or points elsewhere is declared anew. Publishing again after a load
+    shows readers by name the files that it added.
     """
-    if spark.catalog.tableExists(table):
-        rows = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect()]
-        columns = list(takewhile(lambda r: r[0] and not r[0].startswith("#"), rows))
-        details = dict(rows[len(columns):])
-        if details.get("Type") != "EXTERNAL":
-            raise ValueError(f"{table} holds data of its own and is not replaced")
-        present = {name.lower() for name, _ in columns}
-        here = details.get("Location", "").removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/")
-        if here and {f.name.lower() for f in schema.fields} <= present:
-            return
-        spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
-    cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
-    text = comment.replace("\\", "\\\\").replace("'", "\\'")
-    parts = f"PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
-    placeholder = f"{location.rstrip('/')}/_declared"
-    spark.sql(f"""CREATE TABLE {quote(table)} ({cols}) USING parquet
-                  {parts} COMMENT '{text}'
-                  TBLPROPERTIES ('quality' = '{quality}') LOCATION '{placeholder}'""")
-    spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
-    if not partition_cols:
-        return
-    try:
-        spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
-    except AnalysisException:
-        # Catalogs that do not track partitions discover them from the folders on read.
-        pass
+    if not _published(spark, table, schema, location):
+        cols = ", ".join(f"{quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
+        parts = f"PARTITIONED BY ({', '.join(quote(c) for c in partition_cols)})" if partition_cols else ""
+        text = comment.replace("\\", "\\\\").replace("'", "\\'")
+        placeholder = f"{location.rstrip('/')}/_declared"
+        spark.sql(f"""CREATE TABLE {quote(table)} ({cols}) USING parquet
+                      {parts} COMMENT '{text}'
+                      TBLPROPERTIES ('quality' = '{quality}') LOCATION '{placeholder}'""")
+        spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{location}'")
+    if partition_cols:
+        try:
+            spark.sql(f"MSCK REPAIR TABLE {quote(table)}")
+        except AnalysisException:
+            # Catalogs that do not track partitions discover them from the folders on read.
+            pass
+    spark.catalog.refreshTable(quote(table))  # the session may still know only the files of an earlier read
+
+
+def _published(spark: SparkSession, table: str, schema: T.StructType, location: str) -> bool:
+    """True if the catalog's `table` has all columns and reads `location`; else no such entry is left."""
+    if not spark.catalog.tableExists(table):
+        return False
+    rows = [(r.col_name, r.data_type) for r in spark.sql(f"DESCRIBE EXTENDED {quote(table)}").collect()]
+    columns = list(takewhile(lambda r: r[0] and not r[0].startswith("#"), rows))
+    details = dict(rows[len(columns):])
+    if details.get("Type") != "EXTERNAL":
+        raise ValueError(f"{table} holds data of its own and is not replaced")
+    present = {name.lower() for name, _ in columns}
+    here = details.get("Location", "").removeprefix("file:").rstrip("/") == location.removeprefix("file:").rstrip("/")
+    if here and {f.name.lower() for f in schema.fields} <= present:
+        return True
+    spark.sql(f"DROP TABLE {quote(table)}")  # the entry only: its files lie in a folder of their own
+    return False
 
 
 def table_metadata(spark: SparkSession, table: str) -> dict:
@@ -163,7 +171,6 @@ def compact_published(spark: SparkSession, table: str, destination: str,
     rows = spark.table(quote(table))
     compact(rows, about["partition_columns"], destination, target_file_bytes)
     publish_table(spark, table, rows.schema, destination, about["partition_columns"], about["comment"], about["quality"])
-    spark.catalog.refreshTable(quote(table))
 
 
 def insert_only_rows(source: DataFrame, target_keys: DataFrame, keys: str | list[str],
