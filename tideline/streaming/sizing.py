@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tideline.functions.json_lines import is_blank, object_fields
 from tideline.sources.files import list_names, path_exists
 
-#: Parquet bytes that one byte of JSON tracking text becomes. Set it low rather than high: a
-#: high value gives more and smaller files than asked for.
+#: Parquet bytes that one byte of JSON tracking text becomes: 0.11 to 0.13 where measured. Set it
+#: low rather than high, as a high value gives more and smaller files than asked for.
 STORED_SHARE = 0.1
 
 
