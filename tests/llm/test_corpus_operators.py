@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tideline.llm import (language, mixing, neighbours, packing, passages, sharding, simhash, sketches, toxicity, warc)
+from tideline.llm.arrow import pieces
 from tideline.operators.graph import connected_components
 from tideline.workspace import run_folder
 
@@ -300,3 +301,11 @@ def test_empty_tables(spark, docs):
     assert sketches.with_fingerprints(none, {"text": "f"}).count() == 0
     assert language.profiles(none, "text", "source") == {}
     assert neighbours.nearest(spark.createDataFrame([], "id long, v array<float>"), "id", "v", F.lit(True)).count() == 0
+
+
+def test_texts_come_in_small_blocks():
+    """A worker holds the arrays of half a megabyte of text at a time, unless one text is longer."""
+    texts = ["a" * 100_000] * 12 + ["b" * 700_000, None, "c"]
+    blocks = [b.column("text").to_pylist() for b in pieces([pa.RecordBatch.from_pydict({"text": texts})], "text")]
+    assert [t for b in blocks for t in b] == texts
+    assert all(len(b) == 1 or sum(len(t or "") for t in b) <= 500_000 for b in blocks)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-PIECE_BYTES = 2_000_000
+#: Text that is worked on at once; a worker's arrays take many times as much memory.
+PIECE_BYTES = 500_000
 PACKAGE = Path(__file__).resolve().parents[1]
 
 
