@@ -210,6 +210,16 @@ def test_language(spark):
     assert {r.lang_pred for r in language.identify(df, "text", [F.col("id")], {}).collect()} == {"und"}
 
 
+def test_equal_texts_are_fingerprinted_once(monkeypatch):
+    seen, sketch = [], sketches.sketch
+    monkeypatch.setattr(sketches, "sketch", lambda texts, samples: (seen.extend(texts.to_pylist()), sketch(texts, samples))[1])
+    first, second = ["a b c", None, "d é", "a b c"], ["d é", "a b c", "a b d", ""]
+    got = sketches.fingerprints([pa.array(first), pa.array(second)])
+    assert sorted(seen) == ["", "a b c", "a b d", "d é"]
+    for texts, found in zip((first, second), got):
+        assert found.to_pylist() == [x.tobytes().hex() for x in sketch(pa.array(texts)).astype(">u2")]
+
+
 def test_toxicity_on_unseen_texts(spark):
     """Made-up texts; two invented words stand for insults."""
     pick = random.Random(4)

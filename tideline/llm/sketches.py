@@ -69,6 +69,17 @@ def sketch(texts: pa.Array, samples: int = SAMPLES) -> np.ndarray:
     return np.where(np.isinf(best), np.uint16(EMPTY), np.where(drawn == EMPTY, np.uint16(0), drawn))
 
 
+def fingerprints(columns: list[pa.Array], samples: int = SAMPLES) -> list[pa.Array]:
+    """Fingerprints of columns of texts as hexadecimal text. Equal texts, in any column, are worked on once."""
+    every = pa.concat_arrays([c.cast(pa.large_string()).fill_null("") for c in columns]).dictionary_encode()
+    # Texts are numbered as they first occur, so what a column adds to those before it lies in one stretch.
+    places = np.split(every.indices.to_numpy(), np.cumsum([len(c) for c in columns])[:-1])
+    ends = np.maximum.accumulate([p.max(initial=-1) + 1 for p in places]).tolist()
+    found = [sketch(every.dictionary[a:b], samples).astype(">u2") for a, b in zip([0, *ends], ends)]
+    digits = pa.array([x.tobytes().hex() for part in found for x in part], pa.string())
+    return [digits.take(pa.array(p)) for p in places]
+
+
 def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAMPLES) -> DataFrame:
     """`df` with a fingerprint for each text column: `columns` maps a text to its new name.
 
@@ -87,8 +98,7 @@ def with_fingerprints(df: DataFrame, columns: dict[str, str], samples: int = SAM
             first = fields[kept.index(next(iter(columns)))]
             for batch in pieces([pa.RecordBatch.from_arrays([whole.column("row"), first], names=["row", "text"])], "text"):
                 parts = dict(zip(kept, batch.column("row").flatten()))
-                found = [sketch(parts[c], samples).astype(">u2") for c in columns]
-                texts = [pa.array([x.tobytes().hex() for x in f], pa.string()) for f in found]
+                texts = fingerprints([parts[c] for c in columns], samples)
                 yield pa.RecordBatch.from_arrays([batch.column("row"), *texts], names=schema.names)
 
     return map_batches(rows, sketched, schema).select(
