@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.helpers import assert_same_rows
 from tideline.operators.tables import file_stats
-from tideline.streaming.ingest import IngestPaths, RawIngest
+from tideline.streaming.ingest import IngestPaths, RawIngest, read_raw
+from tideline.streaming.silver import PipelinePaths, bronze_silver
 from tideline.workspace import run_folder
 
 KEYS = ["app", "event_type"]
@@ -63,3 +64,20 @@ def test_empty_landing_folder(spark):
     sized = _ingest(spark, base, "sized", max_files_per_trigger=3, target_file_bytes=1 << 27)
     sized.run_available_now()
     assert sized.table().where(F.col("app").isNotNull()).count() == 0
+
+
+def test_two_hop_load_leaves_few_files(spark):
+    base = _landing(spark, files=6)
+    cost = "spark.sql.files.openCostInBytes"
+    usual = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))  # each landing file is a task
+    try:
+        paths = PipelinePaths(f"{base}/landing", f"{base}/pipeline")
+        bronze_silver(spark, paths, bronze_name="few_files_bronze", silver_name="few_files_silver")
+    finally:
+        spark.conf.set(cost, usual)
+    raw = read_raw(spark, paths.bronze)
+    plain = _ingest(spark, base, "plain", max_files_per_trigger=None)
+    plain.run_available_now()
+    assert_same_rows(raw.collect(), plain.table().where("uuid IS NOT NULL").collect())
+    assert {r.files for r in file_stats(raw, KEYS).collect()} == {1}
