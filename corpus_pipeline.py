@@ -20,7 +20,7 @@ from tideline.workspace import run_folder
 
 def without_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops the documents that a classifier trained on the labels finds toxic."""
-    model = toxicity.train(toxicity.sample(docs, "text", load(spark, data_dir, "labels"), "doc_id", "toxic", "lang"))
+    model = toxicity.train(toxicity.examples(docs, "text", load(spark, data_dir, "labels"), "doc_id", "toxic", "lang"))
     rated = toxicity.scored(docs, "text", [F.struct("*").alias("document")], model)
     return rated.where("score < 0.5").select("document.*")
 

@@ -231,21 +231,52 @@ def test_toxicity_on_unseen_texts(spark):
         pick.shuffle(text)
         rows.append((i, " ".join(text), "aa", toxic))
     df = spark.createDataFrame(rows + [(5000, None, None, None), (5001, "", "aa", 0)], "id long, text string, lang string, toxic int")
-    model = toxicity.train(toxicity.sample(df, "text", df.where("id < 600"), "id", "toxic", "lang"))
+    model = toxicity.train(toxicity.examples(df, "text", df.where("id < 600"), "id", "toxic", "lang"))
     got = toxicity.scored(df, "text", [F.col("id"), F.col("toxic")], model).where("id >= 600").collect()
     assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in got]) > 0.97
-    none = toxicity.train(toxicity.sample(df, "text", df.where("toxic = 0"), "id", "toxic", "lang"))
+    none = toxicity.train(toxicity.examples(df, "text", df.where("toxic = 0"), "id", "toxic", "lang"))
     assert none is None and toxicity.scored(df, "text", [F.col("id")], none).where("score = 0").count() == df.count()
 
 
-def test_toxicity_sample_is_bounded_in_words(spark):
-    """Made-up texts: 20 of 10 words and 20 of 1000, of which three fit."""
+def test_toxicity_sample_is_bounded_in_words(spark, monkeypatch):
+    """Made-up texts: 20 of 10 words and 20 of 1000. All of them teach, in parts of about 3500 words."""
     rows = [(i, "word " * (10, 1000)[i % 2], "aa", i % 3 % 2) for i in range(40)]
     df = spark.createDataFrame(rows, "id long, text string, lang string, toxic int")
-    sizes = lambda **most: Counter(len(w.as_py()) // 8 for w in toxicity.sample(
-        df, "text", df, "id", "toxic", "lang", **most)["words"])
-    assert sizes(most_words=3500) == {10: 20, 1000: 3}
-    assert sizes() == {10: 20, 1000: 20}
+    found = toxicity.examples(df, "text", df, "id", "toxic", "lang")
+    sizes = lambda rows: Counter(len(r.words) // 8 for r in rows.collect())
+    assert sizes(found) == {10: 20, 1000: 20}
+    dealt = []
+    monkeypatch.setattr(toxicity, "average", lambda model, rows, parts, seed: dealt.append((sizes(rows), parts)))
+    toxicity.train(found, part_words=3500)
+    seen = sizes(found.where("not held"))
+    assert dealt == [(seen, -(-sum(n * k for n, k in seen.items()) // 3500))]
+
+
+def test_rows_among_keys(spark):
+    rows = spark.range(20000).select(F.col("id").alias("key"))
+    keys = spark.createDataFrame([(i,) for i in [*range(0, 20000, 40), 7, 7, None]], "key int")
+    got = {r.key for r in toxicity.among(rows, keys).collect()}
+    assert got >= {*range(0, 20000, 40), 7} and len(got) < 5000
+    assert not toxicity.among(rows, keys.where("key < 0")).count()
+
+
+def test_toxicity_learns_from_every_label(spark):
+    """Made-up texts; each of 60 invented insults is in few of them, so no part of the texts has them all."""
+    pick = random.Random(5)
+    rows = []
+    for i in range(2400):
+        toxic = int(i % 4 == 0)
+        text = [f"word{pick.randrange(300)}" for _ in range(pick.randrange(5, 60))] + [f"{i // 4 % 60}grobnak"] * toxic
+        pick.shuffle(text)
+        rows.append((i, " ".join(text), "aa", toxic))
+    df = spark.createDataFrame(rows, "id long, text string, lang string, toxic int")
+    found = toxicity.examples(df, "text", df.where("id < 1800"), "id", "toxic", "lang")
+    uses = Counter(w for _, text, _, _ in rows[:1800] for w in set(text.split()) if len(w) > toxicity.STEM)
+    counts = Counter(r.texts for r in toxicity.word_counts(found).collect())
+    assert not Counter(uses.values()) - counts
+    model = toxicity.train(found, part=100)
+    got = toxicity.scored(df, "text", [F.col("id"), F.col("toxic")], model).where("id >= 1800").collect()
+    assert np.mean([(r.score >= 0.5) == bool(r.toxic) for r in got]) > 0.97
 
 
 @pytest.mark.parametrize("factor,least", [(1.0, 1.0), (neighbours.FACTOR, 0.9)])

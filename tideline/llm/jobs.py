@@ -79,7 +79,7 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of each document by a classifier that learns from four fifths of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     documents, labels = load(spark, data_dir, "documents"), load(spark, data_dir, "labels")
-    model = toxicity.train(toxicity.sample(documents, "text", labels.where(~held_out), "doc_id", "toxic", "lang"))
+    model = toxicity.train(toxicity.examples(documents, "text", labels.where(~held_out), "doc_id", "toxic", "lang"))
     keys = [F.col("doc_id"), F.coalesce(held_out, F.lit(False)).alias("held_out")]
     return toxicity.scored(documents, "text", keys, model).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int"))

@@ -6,32 +6,45 @@ over a text, the highest response of each filter is kept, and these responses gi
 score. As toxic words stand out in any surroundings, embeddings start from how much more
 often a word occurs in toxic texts. Thresholds are set for each language on texts that the
 training did not see; the language is guessed from the words of the text alone.
+
+Every labelled text teaches the model. Spark counts words over all of them, then deals three
+quarters of the texts at random into parts that fit into a task. Each part trains the network
+from the same start, and the changes are averaged. The other quarter sets the thresholds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tideline.llm.arrow import map_batches, pieces
 from tideline.llm.rolling import Words
+from tideline.workspace import run_folder
 
-#: Labelled documents that a model is fitted on, at most, and their words. A word takes 8 bytes
-#: on the way to the driver.
-SAMPLE = 8000
-SAMPLE_WORDS = 5_000_000
+#: Labelled documents that one task trains on, and their words: about so many at most.
+PART = 8000
+PART_WORDS = 5_000_000
 WIDTHS = (1, 2, 3)
 FILTERS = 4
 SIZE = 8
 EPOCHS = 4
 BATCH = 64
-#: Labelled documents that a word, and a beginning of words, must occur in to get an embedding.
-LEAST = (3, 3)
+#: Labelled documents that a word, or a beginning of words, must occur in to get an embedding.
+LEAST = 3
+#: Embeddings of a model. If more words qualify, those in fewest documents share that of their beginning.
+WORDS = 1 << 18
+#: Bytes of hashes whose words are counted at once.
+COUNTED = 2_000_000
+#: Numbers that are averaged together.
+BLOCK = 1 << 14
+#: Steps in which thresholds tell logits apart.
+STEP = 0.001
 #: Bytes that count as the beginning of a word.
 STEM = 5
 
@@ -68,12 +81,11 @@ class Model:
     def responses(self, x: np.ndarray, first: np.ndarray) -> list[np.ndarray]:
         """Responses of each width's filters at each word; past a text's end they see nothing."""
         left = np.repeat(first[1:], np.diff(first)) - np.arange(len(x))
-        found = []
+        vectors, found = self.embedding[x], []
         for kernel in self.filters:
             out = np.zeros((len(x), FILTERS), np.float32)
             for k, part in enumerate(kernel):
-                table = self.embedding @ part
-                out[:len(x) - k] += np.where(left[:len(x) - k, None] > k, table[x[k:]], 0)
+                out[:len(x) - k] += np.where(left[:len(x) - k, None] > k, vectors[k:] @ part, 0)
             found.append(out)
         return found
 
@@ -85,6 +97,18 @@ class Model:
         sums = np.vstack([np.zeros(self.languages.shape[1]), np.cumsum(self.languages[x], axis=0, dtype=np.float64)])
         return (sums[first[1:]] - sums[first[:-1]]).argmax(axis=1)
 
+    def numbers(self) -> np.ndarray:
+        """All that training changes, in one row."""
+        parts = [self.embedding, *self.filters, self.bias, self.weight, np.array([self.base])]
+        return np.concatenate([p.ravel() for p in parts]).astype(np.float32)
+
+    def take(self, numbers: np.ndarray) -> None:
+        """The reverse of `numbers`."""
+        for part in [self.embedding, *self.filters, self.bias, self.weight]:
+            part[:] = numbers[:part.size].reshape(part.shape)
+            numbers = numbers[part.size:]
+        self.base = float(numbers[0])
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """From 0 to 1; 0.5 lies at the threshold of the text's language."""
         words = Words(texts, LETTERS)
@@ -114,30 +138,16 @@ def highest(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return found
 
 
-def sample(documents: DataFrame, text: str, labels: DataFrame, key: str, label: str, language: str,
-           most: int = SAMPLE, most_words: int = SAMPLE_WORDS) -> pa.Table:
-    """Word hashes, label and language of at most `most` labelled documents, chosen by a hash of their key.
+def examples(documents: DataFrame, text: str, labels: DataFrame, key: str, label: str, language: str) -> DataFrame:
+    """(place, held, words, label, language) of every labelled document, stored for the steps of `train`.
 
-    If these have more than `most_words` words in all, the longest are left out, each as a whole.
+    `words` has the hashes of all its words. `place` is a random number that its key decides; every
+    fourth document is `held` back to set the thresholds.
     """
-    chosen = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).alias("label"))
-              .orderBy(F.xxhash64("key"), "label").limit(most))
+    known = labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.col(language).alias("language"))
-    # The broadcast side has `most` rows at most.
-    rows = rows.join(F.broadcast(chosen), "key").select("key", "text", "label", "language")
-
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "text"):
-            sizes = np.diff(Words(batch.column("text"), LETTERS).first)
-            yield pa.RecordBatch.from_arrays([batch.column("key"), pa.array(sizes, pa.int64())], names=["key", "size"])
-
-    kind = rows.schema["key"].dataType.simpleString()
-    sizes = map_batches(rows.select("key", "text"), counted, f"key {kind}, size long").groupBy("key").agg(
-        F.sum("size").alias("size"))
-    # One short row for each chosen document.
-    shortest = Window.partitionBy(F.lit(0)).orderBy("size", F.xxhash64("key")).rowsBetween(Window.unboundedPreceding, 0)
-    fitting = sizes.withColumn("total", F.sum("size").over(shortest)).where(F.col("total") <= most_words).select("key")
-    rows = rows.join(F.broadcast(fitting), "key", "left_semi")
+    rows = among(rows, known.select("key")).join(known, "key").select(
+        F.xxhash64("key").alias("place"), "text", "label", F.coalesce("language", F.lit("")).alias("language"))
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -145,75 +155,163 @@ def sample(documents: DataFrame, text: str, labels: DataFrame, key: str, label:
             hashes = both_hashes(words)
             parts = [hashes[a:b].tobytes() for a, b in zip(words.first, words.first[1:])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), pa.array(parts, pa.binary()), batch.column("label").cast(pa.int32()),
-                 batch.column("language")], names=["key", "words", "label", "language"])
+                [batch.column("place"), pa.array(parts, pa.binary()), batch.column("label"), batch.column("language")],
+                names=["place", "words", "label", "language"])
 
-    found = map_batches(rows, hashed, f"key {kind}, words binary, label int, language string")
-    return found.orderBy("key", "label", F.xxhash64("words")).toArrow()
+    found = map_batches(rows, hashed, "place long, words binary, label int, language string")
+    folder = run_folder(documents.sparkSession, "labelled-texts")
+    found.withColumn("held", F.pmod("place", F.lit(4)) == 0).write.option("compression", "zstd").parquet(folder)
+    return documents.sparkSession.read.parquet(folder)
 
 
-def train(rows: pa.Table, seed: int = 7) -> Model | None:
-    """A model fitted on rows from `sample`; None if they don't hold both labels.
+def among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """`rows` without most of those whose key is not in `keys`, so that a join moves fewer texts.
 
-    Three quarters of the rows train the network, the others set the thresholds.
+    Eight bits for each key say which hashes occur; only these pass through the driver.
     """
-    random = np.random.default_rng(seed)
-    order = random.permutation(len(rows))
-    texts = [np.frombuffer(words.as_buffer(), np.uint32).reshape(-1, 2) for words in rows["words"]]
-    texts = [texts[i] for i in order]
-    toxic = rows["label"].to_numpy()[order].astype(np.float32)
-    if not len(rows) or toxic.min() == toxic.max():
+    slot = F.pmod(F.xxhash64("key"), F.lit(8 * keys.count() + 1))
+    bits = keys.select(F.col("key").cast(rows.schema["key"].dataType)).groupBy(
+        F.bitmap_bucket_number(slot).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
+    bit = F.bitmap_bit_position(slot)
+    byte = F.conv(F.hex(F.substring("bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(slot)).join(F.broadcast(bits), "bucket")
+    return found.where(F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1).select(*rows.columns)
+
+
+def unpacked(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of several documents, and where each document begins."""
+    found = words.to_pylist()
+    return (np.frombuffer(b"".join(found), np.uint32).reshape(-1, 2),
+            np.cumsum([0, *(len(w) // 8 for w in found)]))
+
+
+def word_counts(rows: DataFrame) -> DataFrame:
+    """For each hash of a word or beginning: documents with it, toxic ones, and its uses by language."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "words", COUNTED):
+            hashes, first = unpacked(batch.column("words"))
+            longer = hashes[:, 0] != hashes[:, 1]
+            text = np.repeat(np.arange(batch.num_rows, dtype=np.uint64), np.diff(first)) << np.uint64(32)
+            found, uses = np.unique(np.concatenate([text | hashes[:, 0], text[longer] | hashes[longer, 1]]),
+                                    return_counts=True)
+            text, word = (found >> np.uint64(32)).astype(np.int64), found & np.uint64(0xFFFFFFFF)
+            names, tongue = np.unique(batch.column("language").to_pylist(), return_inverse=True)
+            found, at = np.unique(tongue[text].astype(np.uint64) << np.uint64(32) | word, return_inverse=True)
+            toxic = batch.column("label").to_numpy()[text]
+            sums = [np.bincount(at, w, len(found)).astype(np.int64) for w in (None, toxic, uses)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((found & np.uint64(0xFFFFFFFF)).astype(np.int64)),
+                 pa.array(names[(found >> np.uint64(32)).astype(np.int64)].tolist(), pa.string()), *map(pa.array, sums)],
+                names=["word", "language", "texts", "toxic", "uses"])
+
+    found = map_batches(rows, counted, "word long, language string, texts long, toxic long, uses long")
+    found = found.groupBy("word", "language").agg(*(F.sum(c).alias(c) for c in ("texts", "toxic", "uses")))
+    return found.groupBy("word").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"),
+                                     F.collect_list(F.struct("language", "uses")).alias("uses"))
+
+
+def train(rows: DataFrame, seed: int = 7, part: int = PART, part_words: int = PART_WORDS) -> Model | None:
+    """A model that learns from all rows of `examples`; None if those to train on don't hold both labels."""
+    seen = rows.where(~F.col("held"))
+    texts, toxic, words = seen.agg(F.count("*"), F.sum("label"), F.sum(F.length("words")) / 8).first()
+    if not texts or toxic in (0, texts):
         return None
-    words = np.unique(np.concatenate([
-        frequent([t[:, i] for t in texts], min(least, max(1, least * len(rows) // 1000)))
-        for i, least in enumerate(LEAST)]))
-    if not len(words):
+    least = min(LEAST, max(1, LEAST * texts // 1000))
+    known = word_counts(seen).where(F.col("texts") >= least).orderBy(F.desc("texts"), "word").limit(WORDS).toArrow()
+    if not len(known):
         return None
-    languages = [name or "" for name in rows["language"].to_pylist()]
-    names = sorted(set(languages))
-    tongue = np.array([names.index(languages[i]) for i in order])
-    split = max(1, len(rows) * 3 // 4)
+    model = start(known.sort_by("word"), toxic / texts, min(1.0, part / texts), np.random.default_rng(seed))
+    average(model, seen, int(max(1, -(-texts // part), -(-words // part_words))), seed)
+    set_thresholds(model, rows.where("held"))
+    return model
+
 
-    model = Model(words, np.zeros((len(words) + 1, SIZE), np.float32),
+def start(known: pa.Table, toxic: float, scale: float, random: np.random.Generator) -> Model:
+    """An untrained model. What sets a word apart is rated as in a table `scale` times as large."""
+    uses = known["uses"].combine_chunks()
+    row = np.repeat(np.arange(len(known)), uses.value_lengths().to_numpy())
+    names, tongue = np.unique(uses.flatten().field("language").to_pylist(), return_inverse=True)
+    counts = np.ones((len(known) + 1, len(names)))
+    counts[row + 1, tongue] += uses.flatten().field("uses").to_numpy()
+    model = Model(known["word"].to_numpy().astype(np.uint32),
+                  random.normal(0, 0.05, (len(known) + 1, SIZE)).astype(np.float32),
                   [random.normal(0, 0.1, (w, SIZE, FILTERS)).astype(np.float32) for w in WIDTHS],
                   np.zeros(len(WIDTHS) * FILTERS, np.float32), np.full(len(WIDTHS) * FILTERS, 0.5, np.float32),
-                  -3.0, np.zeros((len(words) + 1, len(names)), np.float32), np.zeros(len(names)))
-    ids = [model.known(t).astype(np.int32) for t in texts]
-    present, counts = np.zeros((2, len(words) + 1)), np.ones((len(words) + 1, len(names)))
-    for text, x, y, t in zip(texts, ids[:split], toxic, tongue):
-        present[int(y), np.unique(model.find(text))] += 1
-        counts[:, t] += np.bincount(x, minlength=len(counts))
-    expected = present.sum(axis=0) * toxic[:split].mean()
-    model.embedding[:] = random.normal(0, 0.05, model.embedding.shape)
-    model.embedding[:, 0] = np.tanh((present[1] - expected) / np.sqrt(expected + 1) / 8)
+                  -3.0, np.zeros(counts.shape, np.float32), np.zeros(len(names)))
+    expected = known["texts"].to_numpy() * toxic
+    model.embedding[1:, 0] = np.tanh(
+        (known["toxic"].to_numpy() - expected) / np.sqrt(expected + 1) / 8 * np.sqrt(scale))
     model.embedding[0] = 0
     for kernel in model.filters:
         kernel[:, 0] += 1
     model.languages[1:] = np.log(counts / counts.sum(axis=0))[1:]
-
-    fit(model, ids[:split], toxic[:split], random)
-    held, truth = (ids[split:], toxic[split:]) if ids[split:] else (ids, toxic)
-    rated = []
-    for i in range(0, len(held), BATCH):
-        first = np.cumsum([0, *map(len, held[i:i + BATCH])])
-        x = np.concatenate(held[i:i + BATCH])
-        rated.append((model.logits(x, first), model.language(x, first)))
-    logits, guessed = (np.concatenate(c) for c in zip(*rated))
-    general = threshold(logits, truth, 0.0)
-    model.threshold[:] = [threshold(logits[guessed == i], truth[guessed == i], general) for i in range(len(names))]
     return model
 
 
-def frequent(texts: list[np.ndarray], least: int) -> np.ndarray:
-    """Numbers that occur in at least so many of the texts."""
-    found, counts = np.unique(np.concatenate([np.unique(t) for t in texts]), return_counts=True)
-    return found[counts >= least]
+def average(model: Model, rows: DataFrame, parts: int, seed: int) -> None:
+    """Trains `model` on each of so many parts of the rows and changes it by the mean of their changes."""
+
+    def numbered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "words"):
+            hashes, first = unpacked(batch.column("words"))
+            ids = model.known(hashes).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("part"), batch.column("place"), batch.column("label"),
+                 pa.array([ids[a:b].tobytes() for a, b in zip(first, first[1:])], pa.binary())],
+                names=["part", "place", "label", "ids"])
+
+    def fitted(table: pa.Table) -> pa.Table:
+        table, mine = table.sort_by([("place", "ascending"), ("label", "ascending"), ("ids", "ascending")]), deepcopy(model)
+        number = table["part"][0].as_py()
+        fit(mine, [np.frombuffer(x.as_buffer(), np.int32) for x in table["ids"]],
+            table["label"].to_numpy().astype(np.float32), np.random.default_rng([seed, number]))
+        found = mine.numbers() - model.numbers()
+        blocks = [found[i:i + BLOCK].tobytes() for i in range(0, len(found), BLOCK)]
+        return pa.table({"block": pa.array(range(len(blocks)), pa.int32()),
+                         "part": pa.array([number] * len(blocks), pa.int64()), "numbers": pa.array(blocks, pa.binary())})
+
+    def mean(table: pa.Table) -> pa.Table:
+        found = np.stack([np.frombuffer(x.as_buffer(), np.float32) for x in table.sort_by("part")["numbers"]])
+        # A word that a part does not have stays as it is there, and that says nothing about it.
+        found = found.sum(axis=0) / np.maximum((found != 0).sum(axis=0), 1)
+        return pa.table({"block": table["block"][:1], "numbers": pa.array([found.astype(np.float32).tobytes()], pa.binary())})
+
+    dealt = rows.select(F.pmod(F.xxhash64("place"), F.lit(parts)).alias("part"), "place", "label", "words")
+    trained = map_batches(dealt, numbered, "part long, place long, label int, ids binary").groupBy("part").applyInArrow(
+        fitted, "block int, part long, numbers binary")
+    found = trained.groupBy("block").applyInArrow(mean, "block int, numbers binary").toArrow().sort_by("block")
+    model.take(model.numbers() + np.frombuffer(b"".join(found["numbers"].to_pylist()), np.float32))
+
+
+def set_thresholds(model: Model, rows: DataFrame) -> None:
+    """Sets the threshold of each language by all rows; the driver receives counts of close logits."""
+
+    def rated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "words"):
+            hashes, first = unpacked(batch.column("words"))
+            x = model.known(hashes)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(model.language(x, first).astype(np.int32)),
+                 pa.array(np.clip(model.logits(x, first), -30, 30).astype(np.float64)), batch.column("label")],
+                names=["language", "logit", "label"])
+
+    found = map_batches(rows, rated, "language int, logit double, label int").groupBy(
+        "language", F.floor(F.col("logit") / STEP).alias("level")).agg(
+        F.min("logit").alias("low"), F.max("logit").alias("high"), F.sum("label").alias("toxic"),
+        F.count("*").alias("texts")).orderBy("low", "language").toArrow()
+    language = found["language"].to_numpy()
+    low, high, toxic, texts = (found[c].to_numpy() for c in ("low", "high", "toxic", "texts"))
+    general = threshold(low, high, toxic, texts - toxic, 0.0)
+    for i in range(len(model.threshold)):
+        mine = language == i
+        model.threshold[i] = threshold(low[mine], high[mine], toxic[mine], (texts - toxic)[mine], general)
 
 
 def fit(model: Model, ids: list[np.ndarray], toxic: np.ndarray, random: np.random.Generator) -> None:
     """Gradient steps of adaptive size; only the places of highest response learn."""
-    parts = [model.embedding, *model.filters, model.bias, model.weight]
-    squares = [np.full_like(p, 1e-2) for p in parts]
+    parts = [*model.filters, model.bias, model.weight]
+    squares = [np.full_like(p, 1e-2) for p in (model.embedding, *parts)]
     for _ in range(EPOCHS):
         order = random.permutation(len(ids))
         for i in range(0, len(order), BATCH):
@@ -228,35 +326,41 @@ def fit(model: Model, ids: list[np.ndarray], toxic: np.ndarray, random: np.rando
             active = np.maximum(pooled + model.bias, 0)
             error = (sigmoid(active @ model.weight + model.base) - toxic[chosen]) / len(chosen)
             back = error[:, None] * model.weight * (active > 0)
-            steps = [np.zeros_like(p) for p in parts]
+            steps, words, pulls = [np.zeros_like(p) for p in parts], [], []
             for w, (kernel, place) in enumerate(zip(model.filters, places)):
                 pull = back[:, w * FILTERS:(w + 1) * FILTERS]
                 for k in range(len(kernel)):
                     inside = place + k < first[1:, None]
                     word = np.where(inside, x[np.minimum(place + k, len(x) - 1)], 0)
-                    steps[1 + w][k] = np.einsum("bf,bfe->ef", pull * inside, model.embedding[word])
-                    np.add.at(steps[0], word, (pull * inside)[:, :, None] * kernel[k].T)
-            steps[0][0] = 0
+                    steps[w][k] = np.einsum("bf,bfe->ef", pull * inside, model.embedding[word])
+                    words.append(word.ravel())
+                    pulls.append(((pull * inside)[:, :, None] * kernel[k].T).reshape(-1, SIZE))
             steps[-2], steps[-1] = back.sum(axis=0), error @ active
             model.base -= 0.5 * float(error.sum())
-            for part, square, step in zip(parts, squares, steps):
+            for part, square, step in zip(parts, squares[1:], steps):
                 square += step * step
                 part -= 0.05 * step / np.sqrt(square)
+            # Few of the embeddings change in a step.
+            changed, at = np.unique(np.concatenate(words), return_inverse=True)
+            step = np.zeros((len(changed), SIZE), np.float32)
+            np.add.at(step, at, np.concatenate(pulls))
+            step[changed == 0] = 0
+            squares[0][changed] += step * step
+            model.embedding[changed] -= 0.05 * step / np.sqrt(squares[0][changed])
 
 
-def threshold(logits: np.ndarray, toxic: np.ndarray, otherwise: float) -> float:
-    """The middle of the gap between two logits that gives the fewest errors, the widest if several do.
+def threshold(low: np.ndarray, high: np.ndarray, toxic: np.ndarray, clean: np.ndarray, otherwise: float) -> float:
+    """The middle of the gap between two groups of logits that gives the fewest errors, the widest if several do.
 
-    With fewer than five texts of either kind there is nothing to set it by: `otherwise`.
+    Groups come in rising order, each with its bounds and its texts of either kind. With fewer than five
+    texts of either kind, or one group, there is nothing to set it by: `otherwise`.
     """
-    if min(toxic.sum(), (1 - toxic).sum()) < 5:
+    if min(toxic.sum(), clean.sum()) < 5 or len(low) < 2:
         return otherwise
-    order = np.argsort(logits)
-    level, truth = logits[order], toxic[order]
-    errors = np.cumsum(truth)[:-1] + (1 - truth).sum() - np.cumsum(1 - truth)[:-1]
+    errors = np.cumsum(toxic)[:-1] + clean.sum() - np.cumsum(clean)[:-1]
     best = np.flatnonzero(errors == errors.min())
-    at = best[np.argmax(level[best + 1] - level[best])]
-    return float(level[at] + level[at + 1]) / 2
+    at = best[np.argmax(low[best + 1] - high[best])]
+    return float(high[at] + low[at + 1]) / 2
 
 
 def scored(df: DataFrame, text: str, keys: list[Column], model: Model | None) -> DataFrame:
